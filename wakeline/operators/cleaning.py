@@ -30,8 +30,13 @@ from wakeline.operators.sequence import time_chunk, with_previous
 # Status substrings that mark a vessel as not under way.
 EXCLUDED_STATUSES = ("anchor", "moored", "aground", "not defined", "reserved")
 
-# Order of a vessel's fixes; later columns only break ties within a second.
-FIX_ORDER = ["event_time", "lat", "lon", "sog", "cog", "name"]
+# Order of a vessel's fixes. Columns after the position only break ties within
+# a second; the trailing ones make the order total, so which of two tied fixes
+# carries the zero gap never depends on how rows arrive.
+FIX_ORDER = [
+    "event_time", "lat", "lon", "sog", "cog", "name",
+    "nav_status", "mobile_type", "ship_type", "length_m", "width_m",
+]
 
 CLEAN_COLUMNS = [
     "event_time", "mobile_type", "mmsi", "lat", "lon", "nav_status", "sog", "cog", "name",
@@ -256,7 +261,7 @@ def _with_jump_outcome(typed: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def cleaning_funnel(typed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Rows left after each cleaning stage, in stage order (one aggregation over all rows)."""
-    outcome = _with_jump_outcome(typed.select("event_time", "mmsi", "lat", "lon", "sog", "cog", "name", "nav_status"), rules)
+    outcome = _with_jump_outcome(typed.select("mmsi", *FIX_ORDER), rules)
     counts = outcome.agg(
         F.count(F.lit(1)).alias("raw"),
         *[F.count(F.when(F.col("stage") == s, 1)).alias(s) for s in STAGES[1:]],

@@ -148,7 +148,7 @@ def encounter_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     return named.select(
         "mmsi_a", "name_a", "mmsi_b", "name_b",
-        F.date_format(F.col("collision_time"), "yyyy-MM-dd HH:mm:ss").alias("collision_time"),
+        F.date_format(F.to_utc_timestamp("collision_time", F.current_timezone()), "yyyy-MM-dd HH:mm:ss").alias("collision_time"),
         F.col("collision_lat").alias("collision_latitude"),
         F.col("collision_lon").alias("collision_longitude"),
         "distance_nm", "distance_meters", "time_delta_seconds", "likely_physical_collision",
