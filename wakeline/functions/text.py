@@ -27,9 +27,13 @@ def _nfc_series(values: pd.Series) -> pd.Series:
     return values.map(one)
 
 
-# Spark has no built-in Unicode normaliser; this Arrow-batched helper only
-# composes characters and leaves ASCII text untouched.
-nfc = F.pandas_udf(_nfc_series, "string")
+def nfc(text) -> Column:
+    """Unicode NFC form of a string column.
+
+    Spark has no built-in Unicode normaliser; this Arrow-batched helper only
+    composes characters and leaves ASCII text untouched.
+    """
+    return F.pandas_udf(_nfc_series, "string")(_col(text))
 
 
 def normal_name(name) -> Column:

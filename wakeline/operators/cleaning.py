@@ -146,14 +146,19 @@ def filter_nav_status(df: DataFrame, excluded=EXCLUDED_STATUSES) -> DataFrame:
 
 
 def apply_point_rules(typed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """All rules that judge a fix on its own, with ``distance_to_center_nm`` added."""
-    df = filter_time_range(typed, rules.start, rules.end)
-    df = filter_valid_mmsi(df)
-    df = filter_valid_position(df)
+    """All rules that judge a fix on its own, with ``distance_to_center_nm`` added.
+
+    The rules form one conjunction, so their order does not change the
+    result; cheap numeric tests run first and the regular expression, time
+    parsing and great-circle distance only on rows that survive them.
+    """
+    df = filter_valid_position(typed)
     df = filter_bounding_box(df, rules.center_lat, rules.center_lon, rules.radius_nm)
-    df = filter_radius(df, rules.center_lat, rules.center_lon, rules.radius_nm)
     df = filter_speed_range(df, rules.min_sog_knots, rules.max_sog_knots)
-    return filter_nav_status(df, rules.excluded_statuses)
+    df = filter_valid_mmsi(df)
+    df = filter_nav_status(df, rules.excluded_statuses)
+    df = filter_time_range(df, rules.start, rules.end)
+    return filter_radius(df, rules.center_lat, rules.center_lon, rules.radius_nm)
 
 
 # ------------------------------------------------------------- jump filter

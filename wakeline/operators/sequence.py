@@ -38,6 +38,19 @@ def _cols(names) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def _extreme(vals: Column, values, order, pick_max: bool) -> Column:
+    """Aggregate for the last (or first) values of a chunk in ``order``.
+
+    When the values are the leading order columns, the struct of values is
+    itself the ordering, so a plain max/min suffices and the summary reads
+    only those columns.
+    """
+    if list(values) == list(order[: len(values)]):
+        return F.max(vals) if pick_max else F.min(vals)
+    ordering = F.struct(*_cols(order))
+    return F.max_by(vals, ordering) if pick_max else F.min_by(vals, ordering)
+
+
 def with_previous(
     df: DataFrame,
     key,
@@ -57,7 +70,7 @@ def with_previous(
     d = _chunked(df, key, chunk)
     within = Window.partitionBy(*_keys(key), CHUNK).orderBy(*_cols(order))
     local = d.withColumn("_prev", F.lag(vals).over(within))
-    tails = d.groupBy(*_keys(key), CHUNK).agg(F.max_by(vals, F.struct(*_cols(order))).alias("_tail"))
+    tails = d.groupBy(*_keys(key), CHUNK).agg(_extreme(vals, values, order, True).alias("_tail"))
     carry = tails.select(
         *_keys(key), CHUNK, F.lag("_tail").over(Window.partitionBy(*_keys(key)).orderBy(CHUNK)).alias("_carry")
     )
@@ -83,7 +96,7 @@ def with_next(
     d = _chunked(df, key, chunk)
     within = Window.partitionBy(*_keys(key), CHUNK).orderBy(*_cols(order))
     local = d.withColumn("_next", F.lead(vals).over(within))
-    heads = d.groupBy(*_keys(key), CHUNK).agg(F.min_by(vals, F.struct(*_cols(order))).alias("_head"))
+    heads = d.groupBy(*_keys(key), CHUNK).agg(_extreme(vals, values, order, False).alias("_head"))
     carry = heads.select(
         *_keys(key), CHUNK, F.lead("_head").over(Window.partitionBy(*_keys(key)).orderBy(CHUNK)).alias("_carry")
     )
@@ -135,12 +148,11 @@ def with_neighbors(
 ) -> DataFrame:
     """Add ``prev_<value>`` and ``next_<value>`` in one pass: one window, one chunk summary, one join."""
     vals = F.struct(*_cols(values))
-    ordering = F.struct(*_cols(order))
     d = _chunked(df, key, chunk)
     within = Window.partitionBy(*_keys(key), CHUNK).orderBy(*_cols(order))
     local = d.withColumns({"_prev": F.lag(vals).over(within), "_next": F.lead(vals).over(within)})
     ends = d.groupBy(*_keys(key), CHUNK).agg(
-        F.min_by(vals, ordering).alias("_head"), F.max_by(vals, ordering).alias("_tail")
+        _extreme(vals, values, order, False).alias("_head"), _extreme(vals, values, order, True).alias("_tail")
     )
     per_key = Window.partitionBy(*_keys(key)).orderBy(CHUNK)
     carry = ends.select(
