@@ -193,3 +193,52 @@ def pairs_to_candidates(pairs: DataFrame, group_cols: tuple[str, ...] = ()) -> D
         F.col("time_delta_seconds").cast("long").alias("time_delta_seconds"),
         "distance_nm",
     )
+
+
+def encounter_candidates_touching(
+    changed: DataFrame, current: DataFrame, params: ProximityParams = DEFAULT_PROXIMITY
+) -> DataFrame:
+    """Candidates between clean points where at least one fix belongs to a changed vessel.
+
+    ``changed`` holds the (new) clean points of the changed vessels and
+    ``current`` all current clean points, including ``changed``'s. Each
+    qualifying pair appears once, oriented ``mmsi_a < mmsi_b``: a pair of two
+    changed vessels is kept from the side of its smaller id.
+    """
+    vessels = changed.select("mmsi").distinct().withColumn("_changed", F.lit(True))
+    left = changed.select(*POINT_COLUMNS)
+    right = current.select(*POINT_COLUMNS).join(vessels, "mmsi", "left").withColumn(
+        "_changed", F.coalesce(F.col("_changed"), F.lit(False))
+    )
+    home = with_cell_keys(left, params.time_bucket_seconds, params.grid_degrees).select(
+        *[F.col(c).alias(f"l_{c}") for c in POINT_COLUMNS],
+        F.col("time_bucket").alias("k_t"), F.col("lat_cell").alias("k_lat"), F.col("lon_cell").alias("k_lon"),
+    )
+    copies = expand_neighbor_cells(right, params).select(
+        *[F.col(c).alias(f"r_{c}") for c in POINT_COLUMNS],
+        "_changed",
+        F.col("join_time_bucket").alias("j_t"), F.col("join_lat_cell").alias("j_lat"), F.col("join_lon_cell").alias("j_lon"),
+    )
+    gap = F.abs(F.unix_seconds("l_event_time") - F.unix_seconds("r_event_time"))
+    dist = haversine_nm("l_lat", "l_lon", "r_lat", "r_lon")
+    cond = (
+        (F.col("k_t") == F.col("j_t"))
+        & (F.col("k_lat") == F.col("j_lat"))
+        & (F.col("k_lon") == F.col("j_lon"))
+        & (F.col("l_mmsi") != F.col("r_mmsi"))
+        & (~F.col("_changed") | (F.col("l_mmsi") < F.col("r_mmsi")))
+        & (gap <= params.max_time_delta_seconds)
+        & (dist <= params.max_candidate_distance_nm)
+    )
+    j = home.join(copies, cond, "inner")
+    l_first = F.col("l_mmsi") < F.col("r_mmsi")
+
+    def side(c, first):
+        return F.when(l_first, F.col(f"{'l' if first else 'r'}_{c}")).otherwise(F.col(f"{'r' if first else 'l'}_{c}"))
+
+    oriented = j.select(
+        *[side(c, True).alias(f"{c}_a") for c in POINT_COLUMNS],
+        *[side(c, False).alias(f"{c}_b") for c in POINT_COLUMNS],
+        gap.alias("time_delta_seconds"),
+    ).withColumn("distance_nm", haversine_nm("lat_a", "lon_a", "lat_b", "lon_b"))
+    return pairs_to_candidates(oriented)
