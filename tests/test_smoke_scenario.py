@@ -63,3 +63,32 @@ def test_second_published_distance(spark):
     df = spark.createDataFrame([(55.188623, 14.701807, 55.188648, 14.701783)], "a double, b double, c double, d double")
     d = df.select(haversine_nm("a", "b", "c", "d").alias("d")).first()["d"]
     assert math.isclose(d, 0.0017116463830631466, rel_tol=1e-12)
+
+
+def test_whole_job_writes_its_outputs(spark, tmp_path):
+    from wakeline.plans.encounter_job import run_encounter_job
+
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "ais_20211201.csv").write_text("\n".join([HEADER, *LINES]) + "\n")
+    out = tmp_path / "out"
+    run_encounter_job(spark, str(src), str(out))
+    summary = spark.read.json(str(out / "summary")).first()
+    assert summary["collision_time"] == "2021-12-01 00:05:10"
+    assert summary["clean_points_processed"] == 4 and summary["candidate_pairs_reported"] == 1
+    assert summary["parameters"]["radius_nm"] == 50.0
+    traj = spark.read.option("header", True).csv(str(out / "trajectories")).collect()
+    assert [r.mmsi for r in traj] == ["219000001", "219000001", "219000002", "219000002"]
+    tracks_ = {r["mmsi"]: r for r in spark.read.json(str(out / "tracks")).collect()}
+    assert tracks_[219000001]["label"] == "219000001 - TEST ALPHA" and len(tracks_[219000002]["path"]) == 2
+
+
+def test_whole_job_without_candidates_writes_empty_outputs(spark, tmp_path):
+    from wakeline.plans.encounter_job import run_encounter_job
+
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "ais_20211201.csv").write_text("\n".join([HEADER, *LINES[:2]]) + "\n")
+    out = tmp_path / "out"
+    run_encounter_job(spark, str(src), str(out))
+    assert spark.read.option("header", True).csv(str(out / "candidates")).count() == 0

@@ -138,24 +138,10 @@ def encounter_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Empty when no candidate exists.
     """
+    from wakeline.plans.encounter_job import encounter_summary
+
     pts = clean_points(spark, base_dir)
-    cands = proximity.encounter_candidates(pts)
-    top = encounters.top_encounters(cands, TOP_K)
-    closest = encounters.closest_encounter(cands)
-    named = encounters.classify_encounters(encounters.fill_vessel_names(closest, _dominant(pts)))
-    params = F.struct(
-        *[F.lit(v).alias(k) for k, v in _parameters().items()]
-    )
-    return named.select(
-        "mmsi_a", "name_a", "mmsi_b", "name_b",
-        F.date_format(F.to_utc_timestamp("collision_time", F.current_timezone()), "yyyy-MM-dd HH:mm:ss").alias("collision_time"),
-        F.col("collision_lat").alias("collision_latitude"),
-        F.col("collision_lon").alias("collision_longitude"),
-        "distance_nm", "distance_meters", "time_delta_seconds", "likely_physical_collision",
-        pts.agg(F.count(F.lit(1))).scalar().alias("clean_points_processed"),
-        top.agg(F.count(F.lit(1))).scalar().alias("candidate_pairs_reported"),
-        params.alias("parameters"),
-    )
+    return encounter_summary(pts, proximity.encounter_candidates(pts), TOP_K, encounters.PHYSICAL_COLLISION_NM, _parameters())
 
 
 def _parameters() -> dict:
