@@ -118,3 +118,17 @@ def test_plan_has_no_cartesian_or_python(spark):
     plan = proximity.encounter_candidates(df)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_hot_cells_are_split_without_changing_pairs(spark):
+    import datetime as dt
+
+    rnd = random.Random(9)
+    base = dt.datetime(2021, 12, 1, 0, 0, 10)
+    # A made-up crowded harbour cell: 400 fixes of 12 vessels in one minute and one small cell.
+    rows = [(219000000 + rnd.randrange(12), base + dt.timedelta(seconds=rnd.randrange(40)),
+             55.2001 + rnd.random() * 0.015, 14.2001 + rnd.random() * 0.015, 5.0, 1.0, "", None) for _ in range(400)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    plain = found(proximity.encounter_candidates(df, ProximityParams(hot_cell_rows=None)))
+    split = proximity.encounter_candidates(df, ProximityParams(hot_cell_rows=50))
+    assert found(split) == plain == brute(rows, 60, 0.25)

@@ -149,3 +149,49 @@ def test_area_visits(spark):
         if run:
             want.append((m, run[0][1], run[-1][1], len(run)))
     assert got == sorted(want) and want
+
+
+def test_interpolated_closest_approach(spark):
+    rows = track_rows(seed=8, vessels=3, n=150)
+    df = spark.createDataFrame(rows, FIX)
+    pairs = spark.createDataFrame(
+        [(219000000, 219000001, BASE + dt.timedelta(hours=2), BASE + dt.timedelta(hours=30)),
+         (219000001, 219000002, BASE + dt.timedelta(hours=5), BASE + dt.timedelta(hours=6))],
+        "mmsi_a long, mmsi_b long, first_time timestamp, last_time timestamp",
+    )
+    got = {(r.mmsi_a, r.mmsi_b): (r.cpa_time, r.cpa_nm, r.seconds_compared) for r in tracks.interpolated_closest_approach(df, pairs).collect()}
+
+    def positions(fixes):
+        last = {}
+        for r in fixes:
+            last[epoch(r[1])] = r
+        seq = [last[k] for k in sorted(last)]
+        pos = {}
+        for a, b in zip(seq, seq[1:] + [None]):
+            t1 = epoch(a[1])
+            pos[t1] = (a[2], a[3])
+            if b is not None and epoch(b[1]) - t1 <= 600:
+                t2 = epoch(b[1])
+                for s in range(t1 + 1, t2):
+                    f = (s - t1) / (t2 - t1)
+                    pos[s] = (a[2] + (b[2] - a[2]) * f, a[3] + (b[3] - a[3]) * f)
+        return pos
+
+    def hav(p, q):
+        p1, p2 = math.radians(p[0]), math.radians(q[0])
+        x = math.sin(math.radians(q[0] - p[0]) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(q[1] - p[1]) / 2) ** 2
+        return 2 * 3440.065 * math.asin(min(1.0, math.sqrt(x)))
+
+    vessels = by_vessel(rows)
+    for (a, b), (t0, t1) in {(219000000, 219000001): (2, 30), (219000001, 219000002): (5, 6)}.items():
+        pa, pb = positions(vessels[a]), positions(vessels[b])
+        lo, hi = epoch(BASE + dt.timedelta(hours=t0)) - 60, epoch(BASE + dt.timedelta(hours=t1)) + 60
+        common = [s for s in range(lo, hi + 1) if s in pa and s in pb]
+        if not common:
+            assert (a, b) not in got
+            continue
+        dist = {s: hav(pa[s], pb[s]) for s in common}
+        best = min(dist.values())
+        assert got[(a, b)][2] == len(common)
+        assert math.isclose(got[(a, b)][1], best, rel_tol=1e-9, abs_tol=1e-12)
+        assert abs(dist[epoch(got[(a, b)][0])] - best) <= 1e-12

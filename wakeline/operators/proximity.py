@@ -38,8 +38,12 @@ class ProximityParams:
     max_candidate_distance_nm: float = 0.25
     time_bucket_seconds: int = 60
     grid_degrees: float = 0.02
-    # Number of parts each home cell is split into, to spread hot cells over tasks.
+    # Number of parts every home cell is split into, to spread hot cells over tasks.
     salt: int = 1
+    # Cells holding more home fixes than this are split into parts of about this size.
+    hot_cell_rows: int | None = 250_000
+    # At most this many of the hottest cells are split; the list is broadcast, so it stays this small.
+    max_hot_cells: int = 10_000
 
 
 DEFAULT_PROXIMITY = ProximityParams()
@@ -97,6 +101,43 @@ def expand_neighbor_cells(df: DataFrame, params: ProximityParams = DEFAULT_PROXI
     )
 
 
+def _split_hot_cells(home: DataFrame, copies: DataFrame, params: ProximityParams, group_cols: list[str]):
+    """Give home fixes a part number and repeat copies once per part of the cell they land in.
+
+    Every cell has ``params.salt`` parts; cells with more than
+    ``hot_cell_rows`` home fixes get about one part per ``hot_cell_rows``
+    fixes. Only the ``max_hot_cells`` hottest cells are listed, so the list
+    that is broadcast has a fixed bound; other cells keep ``salt`` parts,
+    which changes speed, never the pairs found. Part numbers come from a
+    hash of the row, so a recomputed task assigns the same parts.
+    """
+    keys = [*group_cols, "time_bucket", "lat_cell", "lon_cell"]
+    base = F.lit(max(1, params.salt))
+    if params.hot_cell_rows is not None:
+        hot = (
+            home.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > params.hot_cell_rows)
+            .orderBy(F.col("_n").desc(), *keys)
+            .limit(params.max_hot_cells)
+            .select(*keys, F.ceil(F.col("_n") / params.hot_cell_rows).cast("int").alias("_parts"))
+        )
+        hot = F.broadcast(hot.select(*[F.col(k).alias(f"_h_{k}") for k in keys], "_parts"))
+        home = home.join(hot, [home[k] == hot[f"_h_{k}"] for k in keys], "left")
+        join_keys = {"time_bucket": "join_time_bucket", "lat_cell": "join_lat_cell", "lon_cell": "join_lon_cell"}
+        copies = copies.join(hot, [copies[join_keys.get(k, k)] == hot[f"_h_{k}"] for k in keys], "left")
+        home = home.drop(*[f"_h_{k}" for k in keys])
+        copies = copies.drop(*[f"_h_{k}" for k in keys])
+        parts_home = F.greatest(F.coalesce(F.col("_parts"), F.lit(1)), base)
+        parts_copy = parts_home
+    else:
+        parts_home = parts_copy = base
+    row = [c for c in home.columns if c not in ("_parts",)]
+    home = home.withColumn("_salt", F.pmod(F.xxhash64(*row), parts_home).cast("int")).drop("_parts")
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts_copy - 1))).drop("_parts")
+    return home, copies
+
+
 def proximity_pairs(
     points: DataFrame, params: ProximityParams = DEFAULT_PROXIMITY, group_cols: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -110,17 +151,16 @@ def proximity_pairs(
     cols = [c for c in points.columns if c not in group_cols]
     home = with_cell_keys(points, params.time_bucket_seconds, params.grid_degrees)
     copies = expand_neighbor_cells(points, params)
-    if params.salt > 1:
-        # Deterministic, so a recomputed task puts every fix in the same part.
-        home = home.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(params.salt)).cast("int"))
-        copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(params.salt - 1))))
+    salted = params.salt > 1 or params.hot_cell_rows is not None
+    if salted:
+        home, copies = _split_hot_cells(home, copies, params, list(group_cols))
     a = home.select(
         *[F.col(g).alias(f"k_{g}") for g in group_cols],
         *[F.col(c).alias(f"{c}_a") for c in cols],
         F.col("time_bucket").alias("k_t"),
         F.col("lat_cell").alias("k_lat"),
         F.col("lon_cell").alias("k_lon"),
-        *([F.col("_salt").alias("k_salt")] if params.salt > 1 else []),
+        *([F.col("_salt").alias("k_salt")] if salted else []),
     )
     b = copies.select(
         *[F.col(g).alias(f"j_{g}") for g in group_cols],
@@ -128,7 +168,7 @@ def proximity_pairs(
         F.col("join_time_bucket").alias("j_t"),
         F.col("join_lat_cell").alias("j_lat"),
         F.col("join_lon_cell").alias("j_lon"),
-        *([F.col("_salt").alias("j_salt")] if params.salt > 1 else []),
+        *([F.col("_salt").alias("j_salt")] if salted else []),
     )
     gap = F.abs(F.unix_seconds("event_time_a") - F.unix_seconds("event_time_b"))
     dist = haversine_nm("lat_a", "lon_a", "lat_b", "lon_b")
@@ -140,7 +180,7 @@ def proximity_pairs(
         & (gap <= params.max_time_delta_seconds)
         & (dist <= params.max_candidate_distance_nm)
     )
-    if params.salt > 1:
+    if salted:
         cond = cond & (F.col("k_salt") == F.col("j_salt"))
     for g in group_cols:
         cond = cond & (F.col(f"k_{g}") == F.col(f"j_{g}"))

@@ -314,3 +314,75 @@ def reporting_interval_stats(fixes: DataFrame, chunk_seconds: int = 86400) -> Da
         .join(stats, "mmsi", "left")
         .select("mmsi", "reports", "distinct_seconds", "min_interval", "median_interval", "max_interval")
     )
+
+
+def track_segments(points: DataFrame, max_gap_seconds: int = 600, chunk_seconds: int = 3600) -> DataFrame:
+    """Per vessel, each fix (last per second) with the next one: ``t1, lat1, lon1, t2, lat2, lon2`` in epoch seconds.
+
+    ``last_s`` is the last whole second the row defines a position for: up to
+    one before the next fix when the gap is at most ``max_gap_seconds``,
+    else only the fix's own second. Every covered second belongs to one row.
+    """
+    fixes = last_per_second(points).select("mmsi", "event_time", "lat", "lon")
+    nxt = with_neighbors(fixes, "mmsi", ["event_time"], ["event_time", "lat", "lon"], time_chunk("event_time", chunk_seconds))
+    t1 = F.unix_seconds("event_time")
+    t2 = F.unix_seconds("next_event_time")
+    ok = F.col("next_event_time").isNotNull() & ((t2 - t1) <= max_gap_seconds)
+    return nxt.select(
+        "mmsi",
+        t1.alias("t1"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
+        F.when(ok, t2).alias("t2"), F.when(ok, F.col("next_lat")).alias("lat2"), F.when(ok, F.col("next_lon")).alias("lon2"),
+        F.when(ok, t2 - 1).otherwise(t1).alias("last_s"),
+    )
+
+
+def _position_at(prefix: str, second: str):
+    t1, t2 = F.col(f"{prefix}t1"), F.col(f"{prefix}t2")
+    frac = (F.col(second) - t1) / (t2 - t1)
+    at_fix = F.col(second) == t1
+    lat = F.when(at_fix, F.col(f"{prefix}lat1")).otherwise(F.col(f"{prefix}lat1") + (F.col(f"{prefix}lat2") - F.col(f"{prefix}lat1")) * frac)
+    lon = F.when(at_fix, F.col(f"{prefix}lon1")).otherwise(F.col(f"{prefix}lon1") + (F.col(f"{prefix}lon2") - F.col(f"{prefix}lon1")) * frac)
+    return lat, lon
+
+
+def interpolated_closest_approach(points: DataFrame, pairs: DataFrame, margin_seconds: int = 60, max_gap_seconds: int = 600) -> DataFrame:
+    """Closest approach of each vessel pair comparing both tracks at the same whole seconds.
+
+    ``pairs`` has ``mmsi_a, mmsi_b, first_time, last_time``; seconds within
+    ``[first_time - margin, last_time + margin]`` where both tracks are
+    defined (a fix, or linear between fixes at most ``max_gap_seconds``
+    apart) are compared. Segments and pair windows meet per minute, so at
+    most 61 segments of a vessel meet a pair in any minute; seconds are
+    generated only for overlapping segment pairs and reduced map-side.
+    """
+    seg = track_segments(points, max_gap_seconds)
+    seg_m = seg.withColumn("m", F.explode(F.sequence(F.floor(F.col("t1") / 60), F.floor(F.col("last_s") / 60))))
+    win = pairs.select(
+        "mmsi_a", "mmsi_b",
+        (F.unix_seconds("first_time") - margin_seconds).alias("w0"),
+        (F.unix_seconds("last_time") + margin_seconds).alias("w1"),
+    )
+    win_m = win.withColumn("m", F.explode(F.sequence(F.floor(F.col("w0") / 60), F.floor(F.col("w1") / 60))))
+
+    def side(letter):
+        s = seg_m.select(*[F.col(c).alias(f"{letter}_{c}") for c in seg.columns if c != "mmsi"], F.col("mmsi").alias(f"mmsi_{letter}"), "m")
+        return win_m.join(s, [f"mmsi_{letter}", "m"])
+
+    a = side("a")
+    b = side("b").select("mmsi_a", "mmsi_b", "m", *[f"b_{c}" for c in seg.columns if c != "mmsi"])
+    j = a.join(b, ["mmsi_a", "mmsi_b", "m"])
+    lo = F.greatest(F.col("a_t1"), F.col("b_t1"), F.col("w0"), F.col("m") * 60)
+    hi = F.least(F.col("a_last_s"), F.col("b_last_s"), F.col("w1"), F.col("m") * 60 + 59)
+    secs = j.where(lo <= hi).withColumn("s", F.explode(F.sequence(lo, hi)))
+    lat_a, lon_a = _position_at("a_", "s")
+    lat_b, lon_b = _position_at("b_", "s")
+    d = secs.select("mmsi_a", "mmsi_b", "s", haversine_nm(lat_a, lon_a, lat_b, lon_b).alias("d"))
+    agg = d.groupBy("mmsi_a", "mmsi_b").agg(
+        F.min_by(F.struct("d", "s"), F.struct("d", "s")).alias("best"), F.count(F.lit(1)).alias("seconds_compared")
+    )
+    return agg.select(
+        "mmsi_a", "mmsi_b",
+        F.timestamp_seconds(F.col("best.s")).alias("cpa_time"),
+        F.col("best.d").alias("cpa_nm"),
+        "seconds_compared",
+    )

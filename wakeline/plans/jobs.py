@@ -29,11 +29,33 @@ def _store(spark: SparkSession, base_dir: str) -> ReportStore:
 
 
 def clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Clean points as a lazy plan, for jobs that read them once."""
     return cleaning.clean_reports(_store(spark, base_dir).typed_reports(), rules)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared checkpoint folder and read it from there.
+
+    Jobs that read clean points several times (both sides of the proximity
+    join, names, slices) would otherwise re-derive them from the raw reports
+    for every reader.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("jobs that reuse clean points need a shared checkpoint directory (spark.checkpoint.dir)")
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
+
+
+def shared_clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Clean points written once, for jobs that read them several times."""
+    return stored(clean_points(spark, base_dir, rules))
+
+
 def candidates(spark: SparkSession, base_dir: str, params: ProximityParams = DEFAULT_PROXIMITY) -> DataFrame:
-    return proximity.encounter_candidates(clean_points(spark, base_dir), params)
+    return proximity.encounter_candidates(shared_clean_points(spark, base_dir), params)
 
 
 def _top(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +123,7 @@ def closest_moving_pair(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def closest_encounter_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both vessels' clean fixes within ten minutes of the closest encounter."""
-    pts = clean_points(spark, base_dir)
+    pts = shared_clean_points(spark, base_dir)
     closest = encounters.closest_encounter(proximity.encounter_candidates(pts))
     slice_ = tracks.trajectory_window(pts, closest, TRAJECTORY_MINUTES)
     return slice_.select(*tracks.TRAJECTORY_COLUMNS).orderBy("mmsi", "event_time")
@@ -109,7 +131,7 @@ def closest_encounter_trajectory(spark: SparkSession, base_dir: str) -> DataFram
 
 def closest_encounter_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vessel of the closest encounter: ordered path, endpoints, legend label, encounter position."""
-    pts = clean_points(spark, base_dir)
+    pts = shared_clean_points(spark, base_dir)
     closest = encounters.closest_encounter(proximity.encounter_candidates(pts))
     summary = tracks.track_summary(tracks.trajectory_window(pts, closest, TRAJECTORY_MINUTES), closest)
     return summary.drop("mmsi_a", "mmsi_b", "collision_time")
@@ -117,14 +139,14 @@ def closest_encounter_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_encounter_trajectories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both vessels' clean fixes around each of the 100 closest encounters."""
-    pts = clean_points(spark, base_dir)
+    pts = shared_clean_points(spark, base_dir)
     top = encounters.top_encounters(proximity.encounter_candidates(pts), TOP_K)
     return tracks.trajectory_window(pts, top, TRAJECTORY_MINUTES)
 
 
 def top_encounter_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map data for each of the 100 closest encounters, per vessel."""
-    pts = clean_points(spark, base_dir)
+    pts = shared_clean_points(spark, base_dir)
     top = encounters.top_encounters(proximity.encounter_candidates(pts), TOP_K)
     key = ["mmsi_a", "mmsi_b", "collision_time"]
     first = top.groupBy(*key).agg(encounters.first_ranked(top, ["collision_lat", "collision_lon"]).alias("f")).select(
@@ -140,7 +162,7 @@ def encounter_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from wakeline.plans.encounter_job import encounter_summary
 
-    pts = clean_points(spark, base_dir)
+    pts = shared_clean_points(spark, base_dir)
     return encounter_summary(pts, proximity.encounter_candidates(pts), TOP_K, encounters.PHYSICAL_COLLISION_NM, _parameters())
 
 
@@ -201,12 +223,12 @@ def vessel_dominant_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def named_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    pts = clean_points(spark, base_dir)
+    pts = shared_clean_points(spark, base_dir)
     return encounters.named_candidates(proximity.encounter_candidates(pts), _dominant(pts))
 
 
 def physical_collision_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    pts = clean_points(spark, base_dir)
+    pts = shared_clean_points(spark, base_dir)
     return encounters.physical_collision_pairs(
         encounters.named_candidates(proximity.encounter_candidates(pts), _dominant(pts))
     )
@@ -279,6 +301,13 @@ def encounter_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     return encounters.encounter_hotspots(candidates(spark, base_dir))
 
 
+def interpolated_closest_approach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vessel pair's closest approach with both tracks compared at the same seconds."""
+    pts = shared_clean_points(spark, base_dir)
+    pairs = encounters.vessel_pair_encounters(proximity.encounter_candidates(pts))
+    return tracks.interpolated_closest_approach(pts, pairs)
+
+
 def encounter_type_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     return encounters.encounter_type_classification(candidates(spark, base_dir))
 
@@ -288,7 +317,7 @@ def cpa_tcpa_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encounters_by_ship_type_pair(spark: SparkSession, base_dir: str) -> DataFrame:
-    pts = clean_points(spark, base_dir)
+    pts = shared_clean_points(spark, base_dir)
     pairs = encounters.vessel_pair_encounters(proximity.encounter_candidates(pts))
     types = tracks.most_frequent(pts, "mmsi", "ship_type")
     return encounters.encounters_by_ship_type_pair(pairs, types)
