@@ -3,13 +3,16 @@
 Spark has no distance join, and a plain theta join would be a Cartesian
 product. Instead every fix gets a home cell ``(time_bucket, lat_cell,
 lon_cell)``. The other side of the join copies each fix into every cell its
-tolerance box touches: ``+-max_dt`` in time, the latitude reach of
-``max_distance_nm`` and the longitude reach at that latitude. Two fixes
-within tolerance then always share a key, so one equi-join on three keys
-finds them, and exact predicates (time gap, haversine) decide. Each pair of
-fixes meets once: only one side is copied, and the ``mmsi_a < mmsi_b``
-condition orders the pair. The reach is derived from the tolerances, so
-wide thresholds on a fine grid still find every pair.
+tolerance box touches *forward* in time: ``[t, t + max_dt]`` in time, the
+latitude reach of ``max_distance_nm`` and the longitude reach at that
+latitude. A pair is matched from its later fix, in the order ``(time,
+mmsi)``, so two fixes within tolerance always share a key of the later
+one's home cell: one equi-join on three keys finds them, exact predicates
+(time gap, haversine) decide, and each pair of fixes meets exactly once.
+Looking only forward halves the time reach, so at the default grid a fix is
+copied about 5 times instead of 7. The reach is derived from the
+tolerances, so wide thresholds on a fine grid still find every pair.
+Output pairs are oriented ``mmsi_a < mmsi_b``.
 
 Hot cells (busy lanes, harbours, shared ids) make a join key heavy. The home
 side is split into ``salt`` parts per key and the copied side repeated per
@@ -73,8 +76,14 @@ def with_cell_keys(df: DataFrame, bucket_seconds: int, grid_degrees: float) -> D
     )
 
 
-def expand_neighbor_cells(df: DataFrame, params: ProximityParams = DEFAULT_PROXIMITY) -> DataFrame:
-    """Copy each fix into every cell its tolerance box touches, as ``join_*`` keys."""
+def expand_neighbor_cells(
+    df: DataFrame, params: ProximityParams = DEFAULT_PROXIMITY, forward_only: bool = False
+) -> DataFrame:
+    """Copy each fix into every cell its tolerance box touches, as ``join_*`` keys.
+
+    With ``forward_only`` the time reach is ``[t, t + max_dt]`` instead of
+    ``[t - max_dt, t + max_dt]``.
+    """
     dt = params.max_time_delta_seconds
     grid = params.grid_degrees
     lat_reach = lat_reach_degrees(params.max_candidate_distance_nm) + _EDGE
@@ -85,7 +94,7 @@ def expand_neighbor_cells(df: DataFrame, params: ProximityParams = DEFAULT_PROXI
             "join_time_bucket",
             F.explode(
                 F.sequence(
-                    _floor_div(epoch - dt, params.time_bucket_seconds),
+                    _floor_div(epoch if forward_only else epoch - dt, params.time_bucket_seconds),
                     _floor_div(epoch + dt, params.time_bucket_seconds),
                 )
             ),
@@ -150,13 +159,13 @@ def proximity_pairs(
     """
     cols = [c for c in points.columns if c not in group_cols]
     home = with_cell_keys(points, params.time_bucket_seconds, params.grid_degrees)
-    copies = expand_neighbor_cells(points, params)
+    copies = expand_neighbor_cells(points, params, forward_only=True)
     salted = params.salt > 1 or params.hot_cell_rows is not None
     if salted:
         home, copies = _split_hot_cells(home, copies, params, list(group_cols))
     a = home.select(
         *[F.col(g).alias(f"k_{g}") for g in group_cols],
-        *[F.col(c).alias(f"{c}_a") for c in cols],
+        *[F.col(c).alias(f"{c}_x") for c in cols],
         F.col("time_bucket").alias("k_t"),
         F.col("lat_cell").alias("k_lat"),
         F.col("lon_cell").alias("k_lon"),
@@ -164,33 +173,45 @@ def proximity_pairs(
     )
     b = copies.select(
         *[F.col(g).alias(f"j_{g}") for g in group_cols],
-        *[F.col(c).alias(f"{c}_b") for c in cols],
+        *[F.col(c).alias(f"{c}_y") for c in cols],
         F.col("join_time_bucket").alias("j_t"),
         F.col("join_lat_cell").alias("j_lat"),
         F.col("join_lon_cell").alias("j_lon"),
         *([F.col("_salt").alias("j_salt")] if salted else []),
     )
-    gap = F.abs(F.unix_seconds("event_time_a") - F.unix_seconds("event_time_b"))
-    dist = haversine_nm("lat_a", "lon_a", "lat_b", "lon_b")
+    tx, ty = F.unix_seconds("event_time_x"), F.unix_seconds("event_time_y")
+    # x is the later fix of the pair in (time, mmsi) order; y was copied forward to reach it.
+    later = (tx > ty) | ((tx == ty) & (F.col("mmsi_x") > F.col("mmsi_y")))
     cond = (
         (F.col("k_t") == F.col("j_t"))
         & (F.col("k_lat") == F.col("j_lat"))
         & (F.col("k_lon") == F.col("j_lon"))
-        & (F.col("mmsi_a") < F.col("mmsi_b"))
-        & (gap <= params.max_time_delta_seconds)
-        & (dist <= params.max_candidate_distance_nm)
+        & (F.col("mmsi_x") != F.col("mmsi_y"))
+        & later
+        & ((tx - ty) <= params.max_time_delta_seconds)
+        & (haversine_nm("lat_x", "lon_x", "lat_y", "lon_y") <= params.max_candidate_distance_nm)
     )
     if salted:
         cond = cond & (F.col("k_salt") == F.col("j_salt"))
     for g in group_cols:
         cond = cond & (F.col(f"k_{g}") == F.col(f"j_{g}"))
     joined = a.join(b, cond, "inner")
-    return joined.select(
+    x_first = F.col("mmsi_x") < F.col("mmsi_y")
+
+    def pick(c, first):
+        one, other = (f"{c}_x", f"{c}_y") if first else (f"{c}_y", f"{c}_x")
+        return F.when(x_first, F.col(one)).otherwise(F.col(other))
+
+    oriented = joined.select(
         *[F.col(f"k_{g}").alias(g) for g in group_cols],
-        *[f"{c}_a" for c in cols],
-        *[f"{c}_b" for c in cols],
-        gap.alias("time_delta_seconds"),
-        dist.alias("distance_nm"),
+        *[pick(c, True).alias(f"{c}_a") for c in cols],
+        *[pick(c, False).alias(f"{c}_b") for c in cols],
+    )
+    return oriented.withColumns(
+        {
+            "time_delta_seconds": F.abs(F.unix_seconds("event_time_a") - F.unix_seconds("event_time_b")),
+            "distance_nm": haversine_nm("lat_a", "lon_a", "lat_b", "lon_b"),
+        }
     )
 
 

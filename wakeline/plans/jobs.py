@@ -9,6 +9,8 @@ encounters within 60 s and 0.25 nm.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +36,20 @@ def clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFA
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's shared checkpoint folder and read it from there.
+    """Write ``df`` once as a Parquet table in the session's shared checkpoint folder and read it back.
 
     Jobs that read clean points several times (both sides of the proximity
     join, names, slices) would otherwise re-derive them from the raw reports
-    for every reader.
+    for every reader; the stored table is computed once, survives lost
+    executors and is read column-pruned.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise ValueError("jobs that reuse clean points need a shared checkpoint directory (spark.checkpoint.dir)")
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise ValueError("jobs that reuse clean points need a shared checkpoint directory (spark.checkpoint.dir)")
+    path = f"{root.rstrip('/')}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def shared_clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -116,7 +119,8 @@ def closest_moving_pair(spark: SparkSession, base_dir: str) -> DataFrame:
         r.min_sog_knots,
         r.max_sog_knots,
     )
-    pairs = proximity.encounter_candidates(pts.withColumn("length_m", F.lit(None).cast("double")))
+    moving = stored(pts.select(*proximity.POINT_COLUMNS))
+    pairs = proximity.encounter_candidates(moving)
     best = pairs.orderBy("distance_nm", "time_delta_seconds", "mmsi_a", "mmsi_b", "time_a", "time_b").limit(1)
     return best.select("mmsi_a", "mmsi_b", "time_a", "time_b", "collision_time", "time_delta_seconds", "distance_nm")
 
@@ -341,7 +345,7 @@ def study_area_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _area_clean_and_candidates(spark: SparkSession, base_dir: str):
     store = _store(spark, base_dir)
-    clean = areas.area_clean_points(store.typed_reports(), store.study_areas())
+    clean = stored(areas.area_clean_points(store.typed_reports(), store.study_areas()))
     return store, clean, areas.area_candidates(clean)
 
 
