@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import approx, areas, cleaning, encounters, graph, proximity, quality, tracks
+from wakeline.operators import approx, areas, cleaning, encounters, graph, movement, proximity, quality, tracks
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules
 from wakeline.operators.proximity import DEFAULT_PROXIMITY, ProximityParams
 from wakeline.sources.catalog import ReportStore
@@ -432,3 +432,27 @@ def approx_candidate_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def speed_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.speed_anomalies(clean_points(spark, base_dir))
+
+
+# ------------------------------------------------------------ movement patterns
+
+
+def convoy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vessels sailing within 0.5 nm of each other for at least 30 minutes, grouped."""
+    resampled = stored(tracks.track_resample_minute(clean_points(spark, base_dir)))
+    runs = movement.sustained_pair_runs(movement.together_minutes(resampled))
+    return movement.convoy_groups(stored(runs))
+
+
+def traffic_lane_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main traffic lanes: clean fixes clustered on position and course."""
+    lanes, _ = movement.traffic_lane_clusters(shared_clean_points(spark, base_dir))
+    return lanes
+
+
+def ship_type_inference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted ship type for vessels reporting none, Undefined or Other."""
+    typed = _store(spark, base_dir).typed_reports()
+    fixes = typed.where(F.col("event_time").isNotNull() & cleaning.valid_mmsi())
+    predictions, _ = movement.ship_type_inference(stored(movement.vessel_behaviour(fixes)))
+    return predictions
