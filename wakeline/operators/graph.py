@@ -1,23 +1,18 @@
 """The encounter network: vessels as vertices, an edge per vessel pair that had a candidate.
 
-Both algorithms iterate DataFrame joins and aggregations. Lineage is cut
-with reliable ``checkpoint()`` into the session's checkpoint directory, so
-a lost executor recomputes at most one block of iterations; the driver
-only sees one number per block (the convergence test).
+Both algorithms iterate DataFrame joins and aggregations. Each round (or
+block of rounds) is written once as a table under the session's shared
+checkpoint folder and read back, which cuts the lineage: a lost executor
+recomputes at most one block. The driver only sees one number per block
+(the convergence test).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _require_checkpoint_dir(spark: SparkSession) -> None:
-    if spark.sparkContext.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise ValueError("iterative graph jobs need a shared checkpoint directory (spark.checkpoint.dir)")
-        spark.sparkContext.setCheckpointDir(configured)
+from wakeline.sinks.writers import stored
 
 
 def encounter_edges(candidates: DataFrame) -> DataFrame:
@@ -26,28 +21,31 @@ def encounter_edges(candidates: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200, block: int = 4) -> DataFrame:
     """Per vertex: ``component_id`` (smallest vertex id reachable) and ``component_size``.
 
     Minimum-label propagation along edges, each round followed by a pointer
     jump (a vertex adopts its label's label), which shortens long chains.
     Labels only decrease and stay inside the component, so the fixed point
-    is the component minimum.
+    is the component minimum. Rounds run in blocks between written tables.
     """
-    spark = edges.sparkSession
-    _require_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_iterations):
-        via_edges = edges.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        spread = via_edges.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
-        # Pointer jump through the previous round's labels (a separate, checkpointed lineage).
-        jump = spread.join(
-            labels.select(F.col("v").alias("lv"), F.col("label").alias("ll")), F.col("label") == F.col("lv"), "left"
-        )
-        new = jump.select("v", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+    edges = stored(edges)
+    labels = stored(edges.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")))
+    done = 0
+    while done < max_rounds:
+        current = labels
+        for _ in range(block):
+            via_edges = edges.join(current.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
+            spread = via_edges.unionByName(current).groupBy("v").agg(F.min("label").alias("label"))
+            # Pointer jump through the labels at the start of the round.
+            jump = spread.join(
+                current.select(F.col("v").alias("lv"), F.col("label").alias("ll")), F.col("label") == F.col("lv"), "left"
+            )
+            current = jump.select("v", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
+        current = stored(current)
+        done += block
+        changed = current.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
+        labels = current
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -56,21 +54,19 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, block: int = 10, max_iterations: int = 400) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, block: int = 10, max_iterations: int = 400) -> DataFrame:
     """PageRank on an undirected, unweighted graph; ranks sum to 1.
 
     ``rank(v) = (1 - d) / N + d * sum(rank(u) / deg(u))`` over neighbours.
     Iterations run in blocks of ``block`` between checkpoints and stop when
     the largest change in a block falls below ``tol``.
     """
-    spark = edges.sparkSession
-    _require_checkpoint_dir(spark)
-    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree")).checkpoint()
+    degrees = stored(edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree")))
     n = degrees.count()
     if n == 0:
         return degrees.select(F.col("src").alias("mmsi"), "degree", F.lit(0.0).alias("rank"))
-    out_edges = edges.join(degrees, "src").select("src", "dst", (F.lit(1.0) / F.col("degree")).alias("w")).checkpoint()
-    ranks = degrees.select(F.col("src").alias("v"), F.lit(1.0 / n).alias("rank")).checkpoint()
+    out_edges = stored(edges.join(degrees, "src").select("src", "dst", (F.lit(1.0) / F.col("degree")).alias("w")))
+    ranks = stored(degrees.select(F.col("src").alias("v"), F.lit(1.0 / n).alias("rank")))
     done = 0
     while done < max_iterations:
         current = ranks
@@ -81,7 +77,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, block:
             current = degrees.select(F.col("src").alias("v")).join(
                 contrib.withColumnRenamed("dst", "v"), "v", "left"
             ).select("v", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"))
-        current = current.checkpoint()
+        current = stored(current)
         done += block
         delta = current.join(ranks.withColumnRenamed("rank", "old"), "v").agg(
             F.max(F.abs(F.col("rank") - F.col("old"))).alias("d")

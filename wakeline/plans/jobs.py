@@ -9,14 +9,13 @@ encounters within 60 s and 0.25 nm.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import approx, areas, cleaning, encounters, graph, movement, proximity, quality, tracks
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules
 from wakeline.operators.proximity import DEFAULT_PROXIMITY, ProximityParams
+from wakeline.sinks.writers import stored
 from wakeline.sources.catalog import ReportStore
 
 TOP_K = 100
@@ -35,23 +34,6 @@ def clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFA
     return cleaning.clean_reports(_store(spark, base_dir).typed_reports(), rules)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a Parquet table in the session's shared checkpoint folder and read it back.
-
-    Jobs that read clean points several times (both sides of the proximity
-    join, names, slices) would otherwise re-derive them from the raw reports
-    for every reader; the stored table is computed once, survives lost
-    executors and is read column-pruned.
-    """
-    spark = df.sparkSession
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("jobs that reuse clean points need a shared checkpoint directory (spark.checkpoint.dir)")
-    path = f"{root.rstrip('/')}/stored/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def shared_clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean points written once, for jobs that read them several times."""
     return stored(clean_points(spark, base_dir, rules))

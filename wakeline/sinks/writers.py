@@ -8,6 +8,8 @@ they overwrite.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 # ISO-8601 timestamps with an explicit UTC offset.
@@ -58,3 +60,24 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def shared_folder(df: DataFrame) -> str:
+    """The cluster's shared checkpoint folder, as configured on the session."""
+    spark = df.sparkSession
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise ValueError("this job needs a shared checkpoint directory (spark.checkpoint.dir)")
+    return root.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
+
+    Used where a result is read several times (both sides of a join, each
+    round of an iterative job): it is computed once, cuts the lineage so a
+    lost executor never recomputes earlier rounds, and is read column-pruned.
+    """
+    path = f"{shared_folder(df)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
