@@ -6,7 +6,6 @@ import math
 import random
 import unicodedata
 
-from pyspark.sql import functions as F
 
 from rows import hms, raw, raw_frame
 from wakeline.operators import graph, quality
