@@ -213,6 +213,11 @@ def fix_segments(typed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     return seg.withColumn("kept", jump_keeps(rules))
 
 
+def count_clean_points(points: DataFrame) -> DataFrame:
+    """One row, ``clean_points_processed``: the number of clean points (combined map-side)."""
+    return points.agg(F.count(F.lit(1)).alias("clean_points_processed"))
+
+
 def filter_jumps(segments: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     return segments.where(jump_keeps(rules)).drop("prev_lat", "prev_lon", "prev_time", "dt_seconds")
 

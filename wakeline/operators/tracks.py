@@ -262,9 +262,10 @@ def stationary_periods(
     """Maximal runs of slow fixes (``sog < max_sog``) with no gap over ``max_gap_seconds``, lasting long enough.
 
     ``fixes`` are a vessel's valid fixes (not only clean points); fast fixes
-    break a run.
+    break a run. Fixes are ordered by time and position, and speed breaks the
+    remaining ties so the runs never depend on input order.
     """
-    order = ["event_time", "lat", "lon"]
+    order = ["event_time", "lat", "lon", "sog"]
     chunk = time_chunk("event_time", chunk_seconds)
     d = fixes.select("mmsi", "event_time", "lat", "lon", "sog").withColumn("_slow", F.col("sog") < max_sog)
     prev = with_previous(d, "mmsi", order, ["event_time", "lat", "lon", "_slow"], chunk)
