@@ -257,20 +257,28 @@ def pairs_to_candidates(pairs: DataFrame, group_cols: tuple[str, ...] = ()) -> D
 
 
 def encounter_candidates_touching(
-    changed: DataFrame, current: DataFrame, params: ProximityParams = DEFAULT_PROXIMITY
+    changed: DataFrame,
+    current: DataFrame,
+    params: ProximityParams = DEFAULT_PROXIMITY,
+    since: DataFrame | None = None,
 ) -> DataFrame:
-    """Candidates between clean points where at least one fix belongs to a changed vessel.
-
-    ``changed`` holds the (new) clean points of the changed vessels and
-    ``current`` all current clean points, including ``changed``'s. Each
-    qualifying pair appears once, oriented ``mmsi_a < mmsi_b``: a pair of two
-    changed vessels is kept from the side of its smaller id.
+    """Candidates between clean points where at least one fix is a changed fix.
+
+    ``changed`` holds the changed clean points and ``current`` all current
+    clean points, including ``changed``. Changed fixes are every current fix
+    of the vessels in ``changed``, or, with ``since`` (``mmsi``, ``t_min``),
+    only their fixes at or after ``t_min``. Each qualifying pair appears
+    once, oriented ``mmsi_a < mmsi_b``: a pair of two changed fixes is kept
+    from the side of its smaller id.
     """
-    vessels = changed.select("mmsi").distinct().withColumn("_changed", F.lit(True))
+    if since is None:
+        since = changed.groupBy("mmsi").agg(F.lit(None).cast("timestamp").alias("t_min"))
     left = changed.select(*POINT_COLUMNS)
-    right = current.select(*POINT_COLUMNS).join(vessels, "mmsi", "left").withColumn(
-        "_changed", F.coalesce(F.col("_changed"), F.lit(False))
-    )
+    right = current.select(*POINT_COLUMNS).join(since.select("mmsi", F.col("t_min").alias("_since"), F.lit(True).alias("_touched")), "mmsi", "left")
+    right = right.withColumn(
+        "_changed",
+        F.coalesce(F.col("_touched"), F.lit(False)) & (F.col("_since").isNull() | (F.col("event_time") >= F.col("_since"))),
+    ).drop("_since", "_touched")
     home = with_cell_keys(left, params.time_bucket_seconds, params.grid_degrees).select(
         *[F.col(c).alias(f"l_{c}") for c in POINT_COLUMNS],
         F.col("time_bucket").alias("k_t"), F.col("lat_cell").alias("k_lat"), F.col("lon_cell").alias("k_lon"),
