@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wakeline.operators import cleaning, encounters, proximity, tracks
 from wakeline.operators.cleaning import CleaningRules
 from wakeline.operators.proximity import ProximityParams
-from wakeline.sinks.writers import write_csv, write_summary_json, write_table
+from wakeline.sinks.writers import stored, write_csv, write_summary_json, write_table
 from wakeline.sources.reports import read_report_csv, read_report_table, type_reports
 
 
@@ -36,9 +36,13 @@ def encounter_summary(
     threshold_nm: float,
     parameters: dict,
 ) -> DataFrame:
-    """One row describing the closest encounter, or no row when there is none."""
-    top = encounters.top_encounters(candidates, top_k)
-    closest = encounters.closest_encounter(candidates)
+    """One row describing the closest encounter, or no row when there is none.
+
+    The top list (at most ``top_k`` rows) is written once, so the candidate
+    join runs once for both the count and the closest pair.
+    """
+    top = stored(encounters.top_encounters(candidates, top_k))
+    closest = encounters.closest_encounter(top)
     dominant = tracks.dominant_name(tracks.name_counts(clean))
     named = encounters.classify_encounters(encounters.fill_vessel_names(closest, dominant), threshold_nm)
     params = F.struct(*[F.lit(v).alias(k) for k, v in parameters.items()])
@@ -68,20 +72,22 @@ def run_encounter_job(
 ) -> None:
     """Run the whole job and write its four outputs under ``output_dir``.
 
-    ``clean_points_dir`` optionally stores the clean points as a Parquet
-    table; later stages then read that table instead of re-deriving it.
+    Clean points are written once (to ``clean_points_dir`` when given, else
+    under the session's checkpoint folder) and every later stage reads them.
     """
     raw = read_report_csv(spark, input_path) if input_format == "csv" else read_report_table(spark, input_path)
     clean = cleaning.clean_reports(type_reports(raw), rules)
     if clean_points_dir:
         write_table(clean, clean_points_dir)
         clean = spark.read.parquet(clean_points_dir)
+    else:
+        clean = stored(clean)
     candidates = proximity.encounter_candidates(clean, params)
-    top = encounters.top_encounters(candidates, top_candidates)
+    top = stored(encounters.top_encounters(candidates, top_candidates))
     out = output_dir.rstrip("/")
     write_csv(top, f"{out}/candidates", single_file=True, order=encounters.RANK_ORDER)
 
-    closest = encounters.closest_encounter(candidates)
+    closest = encounters.closest_encounter(top)
     slice_ = tracks.trajectory_window(clean, closest, trajectory_minutes)
     write_csv(slice_.select(*tracks.TRAJECTORY_COLUMNS), f"{out}/trajectories", single_file=True, order=["mmsi", "event_time"])
     tracks.track_summary(slice_, closest).drop("mmsi_a", "mmsi_b", "collision_time").coalesce(1).write.mode("overwrite").json(
@@ -95,7 +101,7 @@ def run_encounter_job(
         "trajectory_minutes": trajectory_minutes,
         "top_candidates": top_candidates,
     }
-    summary = encounter_summary(clean, candidates, top_candidates, physical_collision_distance_nm, parameters)
+    summary = encounter_summary(clean, top, top_candidates, physical_collision_distance_nm, parameters)
     write_summary_json(summary, f"{out}/summary")
 
 
@@ -125,6 +131,9 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--clean-points-dir", default=None)
     a = ap.parse_args(argv)
     spark = SparkSession.builder.appName("closest-encounter").getOrCreate()
+    if spark.sparkContext.getCheckpointDir() is None and not spark.conf.get("spark.checkpoint.dir", None):
+        # Intermediate tables go next to the outputs unless the cluster names a shared folder.
+        spark.sparkContext.setCheckpointDir(f"{a.output_dir.rstrip('/')}/_work")
     rules = CleaningRules(
         start=a.start, end=a.end, center_lat=a.center_lat, center_lon=a.center_lon, radius_nm=a.radius_nm,
         min_sog_knots=a.min_sog_knots, max_sog_knots=a.max_sog_knots, max_jump_speed_knots=a.max_jump_speed_knots,

@@ -118,7 +118,7 @@ def closest_encounter_trajectory(spark: SparkSession, base_dir: str) -> DataFram
 def closest_encounter_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vessel of the closest encounter: ordered path, endpoints, legend label, encounter position."""
     pts = shared_clean_points(spark, base_dir)
-    closest = encounters.closest_encounter(proximity.encounter_candidates(pts))
+    closest = stored(encounters.closest_encounter(proximity.encounter_candidates(pts)))
     summary = tracks.track_summary(tracks.trajectory_window(pts, closest, TRAJECTORY_MINUTES), closest)
     return summary.drop("mmsi_a", "mmsi_b", "collision_time")
 
@@ -133,7 +133,7 @@ def top_encounter_trajectories(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_encounter_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map data for each of the 100 closest encounters, per vessel."""
     pts = shared_clean_points(spark, base_dir)
-    top = encounters.top_encounters(proximity.encounter_candidates(pts), TOP_K)
+    top = stored(encounters.top_encounters(proximity.encounter_candidates(pts), TOP_K))
     key = ["mmsi_a", "mmsi_b", "collision_time"]
     first = top.groupBy(*key).agg(encounters.first_ranked(top, ["collision_lat", "collision_lon"]).alias("f")).select(
         *key, F.col("f.collision_lat").alias("collision_lat"), F.col("f.collision_lon").alias("collision_lon")
