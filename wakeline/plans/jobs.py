@@ -1,8 +1,11 @@
 """Ready-made jobs over a folder of report tables, one function per job.
 
 Each job takes a ``SparkSession`` and the folder holding ``ais_reports``,
-``report_files`` and ``study_areas`` and returns a lazy DataFrame; nothing
-is collected. Jobs compose the operators with their default parameters:
+``report_files`` and ``study_areas`` and returns a DataFrame; nothing is
+collected. Jobs that read an intermediate result several times (clean
+points on both sides of the proximity join, a top-k list) write it once as
+a table under the session's shared checkpoint folder while the plan is
+built. Jobs compose the operators with their default parameters:
 the study area of 50 nm around 55.225 N, 14.245 E in December 2021,
 encounters within 60 s and 0.25 nm.
 """
