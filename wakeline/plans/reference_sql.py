@@ -412,6 +412,174 @@ WHERE t.event_time IS NOT NULL AND t.mmsi BETWEEN 100000000 AND 999999999
   AND t.lat BETWEEN -90 AND 90 AND t.lon BETWEEN -180 AND 180
   AND {_hav('t.lat', 't.lon', 'a.center_lat', 'a.center_lon')} <= a.radius_nm"""
 
+ENCOUNTER_EPISODES = f"""{_CAND_WITH},
+g AS (
+  SELECT *, CASE WHEN lag(collision_time) OVER w IS NULL
+                   OR date_diff('second', lag(collision_time) OVER w, collision_time) > 600 THEN 1 ELSE 0 END AS new_episode
+  FROM candidates WINDOW w AS (PARTITION BY mmsi_a, mmsi_b ORDER BY collision_time)
+), e AS (
+  SELECT *, sum(new_episode) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY collision_time
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+  FROM g
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY mmsi_a, mmsi_b, episode ORDER BY {RANK}) AS rn FROM e
+)
+SELECT mmsi_a, mmsi_b, min(collision_time) AS episode_start, max(collision_time) AS episode_end,
+       count(*) AS candidate_rows, min(distance_nm) AS min_distance_nm,
+       max(collision_time) FILTER (WHERE rn = 1) AS closest_time
+FROM r GROUP BY mmsi_a, mmsi_b, episode"""
+
+CPA_TCPA_PROJECTION = f"""{_CAND_WITH},
+f AS (
+  SELECT *,
+    (lon_a - collision_lon) * 60.0 * cos(radians(collision_lat)) AS xa, (lat_a - collision_lat) * 60.0 AS ya,
+    (lon_b - collision_lon) * 60.0 * cos(radians(collision_lat)) AS xb, (lat_b - collision_lat) * 60.0 AS yb,
+    sog_a * sin(radians(cog_a)) AS vxa, sog_a * cos(radians(cog_a)) AS vya,
+    sog_b * sin(radians(cog_b)) AS vxb, sog_b * cos(radians(cog_b)) AS vyb,
+    greatest({_epoch('time_b')} - {_epoch('time_a')}, 0) / 3600.0 AS ha,
+    greatest({_epoch('time_a')} - {_epoch('time_b')}, 0) / 3600.0 AS hb
+  FROM candidates
+), rel AS (
+  SELECT *, (xb + vxb * hb) - (xa + vxa * ha) AS rx, (yb + vyb * hb) - (ya + vya * ha) AS ry,
+         vxb - vxa AS wx, vyb - vya AS wy FROM f
+), t AS (
+  SELECT *, CASE WHEN wx * wx + wy * wy > 0 THEN greatest(-(rx * wx + ry * wy) / (wx * wx + wy * wy), 0.0) ELSE 0.0 END AS tc
+  FROM rel
+)
+SELECT mmsi_a, mmsi_b, time_a, time_b, distance_nm,
+  CASE WHEN sog_a IS NULL OR sog_b IS NULL OR cog_a IS NULL OR cog_b IS NULL OR cog_a >= 360 OR cog_b >= 360 THEN NULL
+       ELSE sqrt(pow(rx + wx * tc, 2) + pow(ry + wy * tc, 2)) END AS cpa_nm,
+  CASE WHEN sog_a IS NULL OR sog_b IS NULL OR cog_a IS NULL OR cog_b IS NULL OR cog_a >= 360 OR cog_b >= 360 THEN NULL
+       ELSE tc * 60.0 END AS tcpa_minutes
+FROM t"""
+
+_ORDER_ALL = ("event_time, lat, lon, sog, cog NULLS FIRST, name, nav_status, mobile_type NULLS FIRST, "
+              "ship_type NULLS FIRST, length_m NULLS FIRST, width_m NULLS FIRST")
+
+REPORTING_GAPS = f"""{_CLEAN_WITH},
+per_second AS (
+  SELECT mmsi, event_time,
+    first(lat ORDER BY {_ORDER_ALL}) AS first_lat, first(lon ORDER BY {_ORDER_ALL}) AS first_lon,
+    last(lat ORDER BY {_ORDER_ALL}) AS last_lat, last(lon ORDER BY {_ORDER_ALL}) AS last_lon
+  FROM clean GROUP BY mmsi, event_time
+), l AS (
+  SELECT *, lag(event_time) OVER w AS p_time, lag(last_lat) OVER w AS p_lat, lag(last_lon) OVER w AS p_lon
+  FROM per_second WINDOW w AS (PARTITION BY mmsi ORDER BY event_time)
+)
+SELECT mmsi, p_time AS gap_start, event_time AS gap_end, date_diff('second', p_time, event_time) / 60.0 AS gap_minutes,
+       {_hav('p_lat', 'p_lon', 'first_lat', 'first_lon')} AS gap_distance_nm
+FROM l WHERE date_diff('second', p_time, event_time) > 1800"""
+
+REPORTING_INTERVAL_STATS = f"""WITH {TYPED_CTE},
+v AS (SELECT * FROM typed WHERE event_time IS NOT NULL AND mmsi BETWEEN 100000000 AND 999999999),
+s AS (SELECT DISTINCT mmsi, event_time FROM v),
+g AS (SELECT mmsi, date_diff('second', lag(event_time) OVER (PARTITION BY mmsi ORDER BY event_time), event_time) AS d FROM s),
+q AS (
+  SELECT mmsi, d, row_number() OVER (PARTITION BY mmsi ORDER BY d) AS k, count(*) OVER (PARTITION BY mmsi) AS n
+  FROM g WHERE d IS NOT NULL
+)
+SELECT r.mmsi, r.reports, r.distinct_seconds, st.min_interval, st.median_interval, st.max_interval
+FROM (SELECT mmsi, count(*) AS reports, count(DISTINCT event_time) AS distinct_seconds FROM v GROUP BY mmsi) r
+LEFT JOIN (
+  SELECT mmsi, min(d) AS min_interval, max(d) AS max_interval, min(d) FILTER (WHERE 2 * k >= n) AS median_interval
+  FROM q GROUP BY mmsi
+) st USING (mmsi)"""
+
+NAME_CHANGES = f"""WITH {TYPED_CTE},
+n AS (
+  SELECT mmsi, event_time,
+    regexp_replace(trim(regexp_replace(upper(nfc_normalize(name)), '@+$', '')), ' {{2,}}', ' ', 'g') AS nname
+  FROM typed WHERE event_time IS NOT NULL AND mmsi BETWEEN 100000000 AND 999999999 AND length(name) > 0
+), p AS (
+  SELECT mmsi, nname AS name, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS reports
+  FROM n WHERE length(nname) > 0 GROUP BY mmsi, nname
+)
+SELECT * FROM p WHERE mmsi IN (SELECT mmsi FROM p GROUP BY mmsi HAVING count(*) >= 2)"""
+
+VESSEL_STATIC_PROFILE = f"""WITH {TYPED_CTE.replace("file_name\n  FROM ais_reports", "file_name, callsign\n  FROM ais_reports")},
+v AS (SELECT * FROM typed WHERE mmsi BETWEEN 100000000 AND 999999999 AND event_time IS NOT NULL),
+base AS (
+  SELECT mmsi, count(*) AS reports, min(event_time) AS first_seen, max(event_time) AS last_seen,
+         count(DISTINCT CASE WHEN length(name) > 0 THEN name END) AS distinct_names
+  FROM v GROUP BY mmsi
+),
+nm AS (SELECT mmsi, arg_min(name, (-c, name)) AS name FROM (SELECT mmsi, name, count(*) AS c FROM v WHERE length(name) > 0 GROUP BY ALL) GROUP BY mmsi),
+st AS (SELECT mmsi, arg_min(ship_type, (-c, ship_type)) AS ship_type FROM (SELECT mmsi, ship_type, count(*) AS c FROM v WHERE ship_type IS NOT NULL GROUP BY ALL) GROUP BY mmsi),
+cs AS (SELECT mmsi, arg_min(callsign, (-c, callsign)) AS callsign FROM (SELECT mmsi, callsign, count(*) AS c FROM v WHERE callsign IS NOT NULL GROUP BY ALL) GROUP BY mmsi),
+ln AS (SELECT mmsi, arg_min(length_m, (-c, length_m)) AS length_m FROM (SELECT mmsi, length_m, count(*) AS c FROM v WHERE length_m > 0 GROUP BY ALL) GROUP BY mmsi),
+wd AS (SELECT mmsi, arg_min(width_m, (-c, width_m)) AS width_m FROM (SELECT mmsi, width_m, count(*) AS c FROM v WHERE width_m > 0 GROUP BY ALL) GROUP BY mmsi)
+SELECT base.mmsi, nm.name, st.ship_type, cs.callsign, ln.length_m, wd.width_m, distinct_names, reports, first_seen, last_seen
+FROM base LEFT JOIN nm USING (mmsi) LEFT JOIN st USING (mmsi) LEFT JOIN cs USING (mmsi)
+  LEFT JOIN ln USING (mmsi) LEFT JOIN wd USING (mmsi)"""
+
+_AREA_CLEAN = f"""{TYPED_CTE},
+ap AS (
+  SELECT t.*, a.area_id, {_hav('t.lat', 't.lon', 'a.center_lat', 'a.center_lon')} AS distance_to_center_nm
+  FROM typed t JOIN study_areas a
+    ON t.event_time >= CAST(a.period_start AS TIMESTAMP) AND t.event_time < CAST(a.period_end AS TIMESTAMP)
+  WHERE t.mmsi BETWEEN 100000000 AND 999999999 AND t.lat BETWEEN -90 AND 90 AND t.lon BETWEEN -180 AND 180
+    AND t.sog IS NOT NULL AND NOT isnan(t.sog) AND t.sog BETWEEN 1 AND 55
+    AND NOT regexp_matches(t.nav_status, 'anchor|moored|aground|not defined|reserved')
+    AND {_hav('t.lat', 't.lon', 'a.center_lat', 'a.center_lon')} <= a.radius_nm
+), al AS (
+  SELECT *, lag(event_time) OVER w AS prev_time, lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon
+  FROM ap WINDOW w AS (PARTITION BY area_id, mmsi ORDER BY {_ORDER_ALL})
+), aj AS (
+  SELECT *, date_diff('second', prev_time, event_time) AS dt,
+    CASE WHEN prev_time IS NOT NULL THEN {_hav('lat', 'lon', 'prev_lat', 'prev_lon')} END AS seg
+  FROM al
+), aclean AS (
+  SELECT * FROM aj WHERE prev_time IS NULL OR dt <= 0 OR coalesce(dt >= 30 AND seg / (dt / 3600.0) <= 65.0, false)
+), acand AS (
+  SELECT a.area_id, a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.name AS name_a, b.name AS name_b,
+    a.event_time AS time_a, b.event_time AS time_b,
+    TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(floor(({_epoch('a.event_time')} + {_epoch('b.event_time')}) / 2) AS BIGINT)) AS collision_time,
+    a.lat AS lat_a, a.lon AS lon_a, b.lat AS lat_b, b.lon AS lon_b,
+    (a.lat + b.lat) / 2.0 AS collision_lat, (a.lon + b.lon) / 2.0 AS collision_lon,
+    a.sog AS sog_a, b.sog AS sog_b, a.cog AS cog_a, b.cog AS cog_b, a.length_m AS length_m_a, b.length_m AS length_m_b,
+    abs(date_diff('second', a.event_time, b.event_time)) AS time_delta_seconds,
+    {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_nm
+  FROM aclean a JOIN aclean b ON a.area_id = b.area_id AND a.mmsi < b.mmsi
+   AND b.event_time BETWEEN a.event_time - INTERVAL 60 SECOND AND a.event_time + INTERVAL 60 SECOND
+  WHERE {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 0.25
+)"""
+
+CLOSEST_ENCOUNTER_PER_AREA = f"""WITH {_AREA_CLEAN},
+r AS (SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY {RANK}) AS rn, count(*) OVER (PARTITION BY area_id) AS candidates FROM acand)
+SELECT r.area_id, mmsi_a, mmsi_b, collision_time, collision_lat, collision_lon, time_delta_seconds, distance_nm,
+       p.clean_points, candidates
+FROM r JOIN (SELECT area_id, count(*) AS clean_points FROM aclean GROUP BY area_id) p USING (area_id) WHERE rn = 1"""
+
+ENCOUNTERS_PER_AREA = f"""WITH {_AREA_CLEAN}
+SELECT a.area_id, a.area_name, coalesce(p.clean_points, 0) AS clean_points, coalesce(p.vessels, 0) AS vessels,
+  coalesce(c.candidates, 0) AS candidates, coalesce(c.vessel_pairs, 0) AS vessel_pairs, coalesce(c.close_calls, 0) AS close_calls
+FROM study_areas a
+LEFT JOIN (SELECT area_id, count(*) AS clean_points, count(DISTINCT mmsi) AS vessels FROM aclean GROUP BY area_id) p USING (area_id)
+LEFT JOIN (SELECT area_id, count(*) AS candidates, count(DISTINCT (mmsi_a, mmsi_b)) AS vessel_pairs,
+                  count(*) FILTER (WHERE distance_nm <= 0.05) AS close_calls FROM acand GROUP BY area_id) c USING (area_id)"""
+
+STATIONARY_PERIODS = f"""WITH {TYPED_CTE},
+v AS (
+  SELECT mmsi, event_time, lat, lon, sog FROM typed
+  WHERE event_time >= TIMESTAMP '2021-12-01 00:00:00' AND event_time < TIMESTAMP '2022-01-01 00:00:00'
+    AND mmsi BETWEEN 100000000 AND 999999999 AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+    AND sog IS NOT NULL AND sog < 102.3
+), l AS (
+  SELECT *, lag(event_time) OVER w AS p_time, lag(sog) OVER w AS p_sog
+  FROM v WINDOW w AS (PARTITION BY mmsi ORDER BY event_time, lat, lon, sog)
+), s AS (
+  SELECT *, CASE WHEN sog < 1.0 AND (p_time IS NULL OR p_sog >= 1.0 OR date_diff('second', p_time, event_time) > 1800)
+                 THEN 1 ELSE 0 END AS st FROM l
+), r AS (
+  SELECT *, sum(st) OVER (PARTITION BY mmsi ORDER BY event_time, lat, lon, sog
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM s
+)
+SELECT mmsi, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS fixes,
+       avg(lat) AS mean_lat, avg(lon) AS mean_lon
+FROM r WHERE sog < 1.0 GROUP BY mmsi, run
+HAVING date_diff('second', min(event_time), max(event_time)) >= 1800"""
+
+
 # Queries whose result a reference statement above describes, by job name.
 REFERENCE_SQL = {
     "load_typed_reports": LOAD_TYPED_REPORTS,
@@ -447,4 +615,13 @@ REFERENCE_SQL = {
     "receiver_daily_coverage": RECEIVER_DAILY_COVERAGE,
     "redelivery_diff": REDELIVERY_DIFF,
     "study_area_points": STUDY_AREA_POINTS,
+    "encounter_episodes": ENCOUNTER_EPISODES,
+    "cpa_tcpa_projection": CPA_TCPA_PROJECTION,
+    "reporting_gaps": REPORTING_GAPS,
+    "reporting_interval_stats": REPORTING_INTERVAL_STATS,
+    "name_changes": NAME_CHANGES,
+    "vessel_static_profile": VESSEL_STATIC_PROFILE,
+    "closest_encounter_per_area": CLOSEST_ENCOUNTER_PER_AREA,
+    "encounters_per_area": ENCOUNTERS_PER_AREA,
+    "stationary_periods": STATIONARY_PERIODS,
 }
