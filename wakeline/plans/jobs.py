@@ -43,6 +43,7 @@ def shared_clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules
 
 
 def candidates(spark: SparkSession, base_dir: str, params: ProximityParams = DEFAULT_PROXIMITY) -> DataFrame:
+    """Encounter candidates over the stored clean points."""
     return proximity.encounter_candidates(shared_clean_points(spark, base_dir), params)
 
 
@@ -204,19 +205,23 @@ def implausible_jump_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vessel_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each vessel reported each non-empty name among its clean points."""
     return tracks.name_counts(clean_points(spark, base_dir))
 
 
 def vessel_dominant_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One display name per vessel: its most reported non-empty name, ties to the lowest."""
     return _dominant(clean_points(spark, base_dir))
 
 
 def named_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every candidate with display names, distance in metres and the physical-collision flag."""
     pts = shared_clean_points(spark, base_dir)
     return encounters.named_candidates(proximity.encounter_candidates(pts), _dominant(pts))
 
 
 def physical_collision_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vessel pair flagged as a likely physical collision, with its closest flagged fixes."""
     pts = shared_clean_points(spark, base_dir)
     return encounters.physical_collision_pairs(
         encounters.named_candidates(proximity.encounter_candidates(pts), _dominant(pts))
@@ -224,30 +229,37 @@ def physical_collision_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def space_time_cell_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fixes and vessels per proximity-join cell, to find the hot cells that drive join cost."""
     return tracks.space_time_cell_load(clean_points(spark, base_dir))
 
 
 def traffic_density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily distinct vessels and fixes per 0.02-degree cell."""
     return tracks.density_grid(clean_points(spark, base_dir)).select("day", "lat_cell", "lon_cell", "vessels", "fixes")
 
 
 def vessel_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per vessel and UTC day: fixes, distance sailed, speeds and time span."""
     return tracks.vessel_daily_activity(clean_points(spark, base_dir))
 
 
 def vessel_last_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vessel's latest clean position."""
     return tracks.last_positions(clean_points(spark, base_dir))
 
 
 def vessel_track_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vessel's clean track per UTC day as one ordered line."""
     return tracks.vessel_track_lines(clean_points(spark, base_dir))
 
 
 def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods over 30 minutes when a vessel's clean track is silent, with the distance moved."""
     return tracks.reporting_gaps(clean_points(spark, base_dir))
 
 
 def track_resample_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean tracks resampled to one interpolated position per whole minute."""
     return tracks.track_resample_minute(clean_points(spark, base_dir))
 
 
@@ -262,6 +274,7 @@ def stationary_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reporting_interval_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per vessel: reports, distinct seconds and min / median / max reporting interval."""
     typed = _store(spark, base_dir).typed_reports()
     fixes = typed.where(F.col("event_time").isNotNull() & cleaning.valid_mmsi())
     return tracks.reporting_interval_stats(fixes)
@@ -271,10 +284,12 @@ def reporting_interval_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vessel_pair_encounters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidates collapsed to vessel pairs: count, closest distance, when, and the span."""
     return encounters.vessel_pair_encounters(candidates(spark, base_dir))
 
 
 def closest_encounter_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The closest encounter of each UTC day with that day's candidate and pair counts."""
     return encounters.closest_encounter_per_day(candidates(spark, base_dir))
 
 
@@ -284,10 +299,12 @@ def encounter_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vessel_encounter_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per vessel: how many others it came close to, in how many candidates, how close."""
     return encounters.vessel_encounter_counts(candidates(spark, base_dir))
 
 
 def encounter_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate counts per 0.02-degree cell of the encounter position."""
     return encounters.encounter_hotspots(candidates(spark, base_dir))
 
 
@@ -299,14 +316,17 @@ def interpolated_closest_approach(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def encounter_type_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vessel pair's closest encounter labelled head-on, overtaking or crossing."""
     return encounters.encounter_type_classification(candidates(spark, base_dir))
 
 
 def cpa_tcpa_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per candidate: predicted closest point of approach and time to it from speed and course."""
     return encounters.cpa_tcpa_projection(candidates(spark, base_dir))
 
 
 def encounters_by_ship_type_pair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vessel pairs broken down by the combination of the two vessels' usual ship types."""
     pts = shared_clean_points(spark, base_dir)
     pairs = encounters.vessel_pair_encounters(proximity.encounter_candidates(pts))
     types = tracks.most_frequent(pts, "mmsi", "ship_type")
@@ -314,10 +334,12 @@ def encounters_by_ship_type_pair(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def encounter_graph_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vessels grouped into clusters linked by chains of encounters."""
     return graph.connected_components(graph.encounter_edges(candidates(spark, base_dir)))
 
 
 def encounter_graph_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Centrality of each vessel in the encounter network."""
     return graph.pagerank(graph.encounter_edges(candidates(spark, base_dir)))
 
 
@@ -325,6 +347,7 @@ def encounter_graph_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def study_area_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid fixes inside every study area's circle and period, once per area."""
     store = _store(spark, base_dir)
     return areas.study_area_points(store.typed_reports(), store.study_areas())
 
@@ -336,16 +359,19 @@ def _area_clean_and_candidates(spark: SparkSession, base_dir: str):
 
 
 def closest_encounter_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole encounter search per study area; each area's closest encounter and counts."""
     _, clean, cands = _area_clean_and_candidates(spark, base_dir)
     return areas.closest_encounter_per_area(clean, cands)
 
 
 def encounters_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encounter load per study area, zeros for areas without fixes."""
     store, clean, cands = _area_clean_and_candidates(spark, base_dir)
     return areas.encounters_per_area(store.study_areas(), clean, cands)
 
 
 def area_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits of vessels to study areas: enter and exit times and fixes."""
     store = _store(spark, base_dir)
     return areas.area_visits(store.typed_reports(), store.study_areas())
 
@@ -354,45 +380,55 @@ def area_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def invalid_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, unreadable and 'not available' values per raw field."""
     return quality.invalid_value_profile(_store(spark, base_dir).raw_reports())
 
 
 def mmsi_class_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transmitter ids classified by number format, with report counts."""
     return quality.mmsi_class_profile(_store(spark, base_dir).raw_reports())
 
 
 def repeated_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fixes received more than once: copies, files and distinct variants."""
     return quality.repeated_fixes(_store(spark, base_dir).typed_reports())
 
 
 def same_second_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One vessel id at several positions in the same second, with the largest separation."""
     return quality.same_second_conflicts(_store(spark, base_dir).typed_reports())
 
 
 def name_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vessels reporting more than one genuinely different name after normalisation."""
     return quality.name_changes(_store(spark, base_dir).typed_reports())
 
 
 def vessel_static_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versioned history of each vessel's static identity (name, call sign, type)."""
     return quality.vessel_static_history(quality.static_identities(_store(spark, base_dir).raw_reports()))
 
 
 def vessel_static_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One descriptive row per vessel id: usual name, type, call sign, size, first and last seen."""
     typed = _store(spark, base_dir).typed_reports(keep_raw=["callsign"]).withColumnRenamed("raw_callsign", "callsign")
     return quality.vessel_static_profile(typed)
 
 
 def file_ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file (and per file missing from the manifest): rows and problem counts."""
     store = _store(spark, base_dir)
     return quality.file_ingest_audit(store.typed_reports(), store.report_files())
 
 
 def receiver_daily_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per receiving station and UTC day of fix time: rows, vessels, late rows and files."""
     store = _store(spark, base_dir)
     return quality.receiver_daily_coverage(store.typed_reports(), store.report_files())
 
 
 def redelivery_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each redelivered file compared with its original as multisets of rows."""
     store = _store(spark, base_dir)
     return quality.redelivery_diff(store.raw_reports(), store.report_files())
 
@@ -401,22 +437,27 @@ def redelivery_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_vessels_per_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct vessels and exact fixes per 0.1-degree cell and day."""
     return approx.approx_distinct_vessels_per_cell(clean_points(spark, base_dir))
 
 
 def approx_speed_quantiles_by_ship_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate speed percentiles per ship type."""
     return approx.approx_speed_quantiles(clean_points(spark, base_dir))
 
 
 def approx_busiest_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty busiest 0.02-degree cells by clean fixes."""
     return approx.busiest_cells(clean_points(spark, base_dir))
 
 
 def approx_candidate_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total candidates and estimated distinct vessel pairs without materialising the candidates."""
     return approx.approx_candidate_total(candidates(spark, base_dir))
 
 
 def speed_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean fixes faster than their ship type's approximate 99th speed percentile."""
     return approx.speed_anomalies(clean_points(spark, base_dir))
 
 
