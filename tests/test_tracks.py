@@ -195,3 +195,16 @@ def test_interpolated_closest_approach(spark):
         assert got[(a, b)][2] == len(common)
         assert math.isclose(got[(a, b)][1], best, rel_tol=1e-9, abs_tol=1e-12)
         assert abs(dist[epoch(got[(a, b)][0])] - best) <= 1e-12
+
+
+def test_vessel_track_lines(spark):
+    rows = track_rows(seed=12, vessels=3, n=120)
+    df = spark.createDataFrame(rows, FIX)
+    got = {(r.mmsi, r.day): r for r in tracks.vessel_track_lines(df).collect()}
+    want = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3], r[4])):
+        want.setdefault((r[0], r[1].date()), []).append((r[1], r[2], r[3], r[4]))
+    assert set(got) == set(want)
+    for k, pts in want.items():
+        assert got[k].point_count == len(pts)
+        assert [(p.event_time, p.lat, p.lon, p.sog) for p in got[k].points] == pts
