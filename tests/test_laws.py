@@ -47,3 +47,21 @@ def test_wide_search_contains_the_default_one(spark, base):
     wide = jobs.encounter_candidates_custom(spark, base).where("time_delta_seconds <= 60 AND distance_nm <= 0.25")
     narrow = jobs.encounter_candidates(spark, base).select(*wide.columns)
     assert diff_rows(spark_rows(wide), spark_rows(narrow)) is None
+
+
+def test_summary_agrees_with_ranking_and_counts(spark, base):
+    summary = jobs.encounter_report(spark, base).collect()
+    cands = jobs.encounter_candidates(spark, base)
+    n = cands.count()
+    if n == 0:
+        assert summary == []
+        return
+    (s,) = summary
+    first = jobs.top_encounters(spark, base).first()
+    assert (s.mmsi_a, s.mmsi_b, s.distance_nm, s.time_delta_seconds) == (
+        first.mmsi_a, first.mmsi_b, first.distance_nm, first.time_delta_seconds
+    )
+    assert s.collision_time == first.collision_time.strftime("%Y-%m-%d %H:%M:%S")
+    assert s.clean_points_processed == jobs.clean_reports(spark, base).count()
+    assert s.candidate_pairs_reported == min(100, n)
+    assert s.likely_physical_collision == (s.distance_nm <= 0.05) and s.name_a and s.name_b
