@@ -1,8 +1,9 @@
 """The closest-encounter job: delivered report files in, candidate list, trajectory slice and summary out.
 
-Run it with ``spark-submit -m wakeline.plans.encounter_job --input <files>
---output-dir <dir>`` or call :func:`run_encounter_job` from a session you
-own. It writes:
+Run it with ``python -m wakeline.plans.encounter_job --input <files>
+--output-dir <dir>`` (or ``spark-submit --py-files wakeline.zip
+wakeline/plans/encounter_job.py ...`` on a cluster), or call
+:func:`run_encounter_job` from a session you own. It writes:
 
 * ``candidates``: the ``top_candidates`` closest pairs of fixes (headed CSV);
 * ``trajectories``: both vessels' clean fixes within ``trajectory_minutes``
