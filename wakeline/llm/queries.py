@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import decontamination, near_duplicates, quality_rules, source_mix, token_shards
+from wakeline.llm import decontamination, near_duplicates, quality_rules, source_mix, token_shards, toxicity
+from wakeline.llm.licences import licence_scan
+from wakeline.llm.repeated_strings import drop_repeated_strings
+from wakeline.llm.sentence_dedup import drop_repeated_sentences
 from wakeline.llm.words import word_count
 from wakeline.sinks.writers import shared_folder
 
@@ -61,3 +64,27 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "row.doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"), "rejected_by"
     )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents, or single lines of them, consist of."""
+    return licence_scan(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds."""
+    return drop_repeated_sentences(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur again, and a digest of the rest."""
+    cut = drop_repeated_strings(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score per document; every fifth label, by a checksum of the id, is held out from training."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
