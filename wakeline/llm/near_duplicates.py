@@ -82,11 +82,11 @@ def _confirm(words: int, percent: int):
 def _plausible(percent: int, x: str, y: str):
     """Whether two documents can reach the threshold, by set sizes and by the bits of their signatures.
 
-    Unequal minima agree in their bit half of the time. The limit lies seven
+    Unequal minima agree in their bit half of the time. The limit lies five
     standard deviations above what a pair at the threshold shows.
     """
     odds = (1 - percent / 100) / 2
-    limit = int(N_HASHES * odds + 7 * (N_HASHES * odds * (1 - odds)) ** 0.5) + 1
+    limit = int(N_HASHES * odds + 5 * (N_HASHES * odds * (1 - odds)) ** 0.5) + 1
     apart = sum((F.bit_count(F.col(f"{x}.bits")[k].bitwiseXOR(F.col(f"{y}.bits")[k])) for k in range(N_HASHES // 64)), F.lit(0))
     n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     return apart, (apart <= limit) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
@@ -101,8 +101,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Documents with equal sets count as one until the end. The others meet in
     signature bands: each first with the most similar of its bands' end
-    members, then with every band member still outside its component, so no
-    all-pairs list arises within a group of copies.
+    members, then components with each other in the same way, and last with
+    every band member still outside their component, so no all-pairs list
+    arises within a group of copies.
 
     A null, empty or blank text has no shingles, is linked with nothing and
     kept. Rows without a ``doc_id`` are kept with a null component. Rows
@@ -129,7 +130,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Rows that share a doc_id belong together whatever their texts.
     repeated = rows.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
     links = rows.join(repeated, "doc_id").where("class_id != doc_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
-    nearest = _nearest_ends(members, sketches, percent)
+    ends = stored(_band_ends(members, sketches, percent))
+    nearest = ends.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best")).select("a", "best.b")
+    links = stored(links.union(_confirmed(nearest, texts, words, percent)))
+    nearest = _nearest_between_components(ends, connected_components(links))
     links = stored(links.union(_confirmed(nearest, texts, words, percent)))
     open_pairs = _pairs_between_components(members, sketches, connected_components(links), percent)
     more = stored(_confirmed(open_pairs, texts, words, percent))
@@ -144,8 +148,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _nearest_ends(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """For each document the most similar of the first and last members of its bands, if any is plausible."""
+def _band_ends(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Each document with the first and last members of its bands, where plausible, and how far their bits are apart."""
     ends = members.select(F.col("class_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     apart, plausible = _plausible(percent, "x", "y")
     return (
@@ -153,11 +157,18 @@ def _nearest_ends(members: DataFrame, sketches: DataFrame, percent: int) -> Data
         .join(sketches.alias("x"), F.col("a") == F.col("x.class_id"))
         .join(sketches.alias("y"), F.col("b") == F.col("y.class_id"))
         .where(plausible)
-        .groupBy("a").agg(F.min(F.struct(apart.alias("apart"), "b")).alias("best"))
-        .select("a", "best.b")
+        .select("a", "b", apart.alias("apart"))
     )
 
 
+def _nearest_between_components(ends: DataFrame, roots: DataFrame) -> DataFrame:
+    """For every two components that band ends connect, the most similar such pair."""
+    for side in ("a", "b"):
+        ends = ends.join(roots.toDF(side, f"root_{side}"), side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+    apart = ends.where("root_a != root_b").groupBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b"))
+    return apart.agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("best.a", "best.b")
+
+
 def _pairs_between_components(members: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Plausible pairs of band members that links so far leave in different components.
 
