@@ -19,10 +19,14 @@ EQUIVALENT = [
 ]
 
 
+#: How a copyright line begins in that form; running text may also start with the word.
+COPYRIGHT_LINE = r"^(copyright (c|by|\d{4}) |c (copyright )?\d{4} |all rights reserved$)"
+
+
 def _plain(line: Column) -> Column:
     """A line's lower-case words joined by single spaces; nothing for a copyright line."""
     words = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-    notice = lambda w: w.startswith("copyright ") | w.startswith("c ") | (w == "all rights reserved") | F.contains(line, F.lit("©"))
+    notice = lambda w: w.rlike(COPYRIGHT_LINE) | F.contains(line, F.lit("©"))
     return bind(words, lambda w: F.when(notice(w), "").otherwise(w))
 
 

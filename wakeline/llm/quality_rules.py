@@ -137,7 +137,7 @@ def learn_rules(
     cuts = _thresholds(examples, names, bins)
     rules: list[Rule] = []
     failed: set[str] = set()
-    while len(rules) < max_rules:
+    while any(cuts.values()) and len(rules) < max_rules:
         rest = examples.where(F.lit(True) if not rules else verdict(rules, values).isNull())
         rule: Rule = ()
         while len(rule) < max_conditions:
