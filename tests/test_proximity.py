@@ -129,6 +129,13 @@ def test_hot_cells_are_split_without_changing_pairs(spark):
     rows = [(219000000 + rnd.randrange(12), base + dt.timedelta(seconds=rnd.randrange(40)),
              55.2001 + rnd.random() * 0.015, 14.2001 + rnd.random() * 0.015, 5.0, 1.0, "", None) for _ in range(400)]
     df = spark.createDataFrame(rows, SCHEMA)
-    plain = found(proximity.encounter_candidates(df, ProximityParams(hot_cell_rows=None)))
-    split = proximity.encounter_candidates(df, ProximityParams(hot_cell_rows=50))
+    plain = found(proximity.encounter_candidates(df, ProximityParams()))
+    split = proximity.encounter_candidates(df, ProximityParams(comparisons_per_part=5_000))
     assert found(split) == plain == brute(rows, 60, 0.25)
+    home, copies = proximity._split_cells(
+        proximity.with_cell_keys(df, 60, 0.02), proximity.expand_neighbor_cells(df, forward_only=True), ProximityParams(comparisons_per_part=5_000), []
+    )
+    keys = ["time_bucket", "lat_cell", "lon_cell", "_salt"]
+    landed = copies.groupBy(*[f"join_{k}" for k in keys[:3]], "_salt").count().toDF(*keys, "copies")
+    work = [r["count"] * r.copies for r in home.groupBy(*keys).count().join(landed, keys).collect()]
+    assert len(work) > 10 and max(work) < 2.5 * 5_000

@@ -160,14 +160,18 @@ def encounter_hotspots(candidates: DataFrame, grid_degrees: float = 0.02, thresh
     )
 
 
-def physical_collision_pairs(named: DataFrame) -> DataFrame:
-    """Per vessel pair with a flagged candidate: its first-ranked flagged row and the flagged count."""
-    flagged = named.where(F.col("likely_physical_collision"))
+def physical_collision_pairs(candidates: DataFrame, dominant: DataFrame, threshold_nm: float = PHYSICAL_COLLISION_NM) -> DataFrame:
+    """Per vessel pair with a flagged candidate: its first-ranked flagged row and the flagged count.
+
+    Rows are ranked as reported; only the chosen rows get display names.
+    """
+    flagged = classify_encounters(candidates, threshold_nm).where("likely_physical_collision")
     fields = ["name_a", "name_b", "collision_time", "collision_lat", "collision_lon", "distance_nm", "distance_meters", "time_delta_seconds"]
     agg = flagged.groupBy("mmsi_a", "mmsi_b").agg(
         first_ranked(flagged, fields).alias("_first"), F.count(F.lit(1)).alias("flagged_rows")
     )
-    return agg.select("mmsi_a", "mmsi_b", *[F.col(f"_first.{c}").alias(c) for c in fields], "flagged_rows")
+    first = agg.select("mmsi_a", "mmsi_b", *[F.col(f"_first.{c}").alias(c) for c in fields], "flagged_rows")
+    return fill_vessel_names(first, dominant)
 
 
 def course_difference(cog_a, cog_b) -> Column:

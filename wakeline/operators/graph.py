@@ -21,18 +21,18 @@ def encounter_edges(candidates: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200, block: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, block: int = 4) -> DataFrame:
     """Per vertex: ``component_id`` (smallest vertex id reachable) and ``component_size``.
 
     Minimum-label propagation along edges, each round followed by a pointer
     jump (a vertex adopts its label's label), which shortens long chains.
     Labels only decrease and stay inside the component, so the fixed point
-    is the component minimum. Rounds run in blocks between written tables.
+    is the component minimum. Rounds run in blocks between written tables,
+    until a block changes no label.
     """
     edges = stored(edges)
     labels = stored(edges.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")))
-    done = 0
-    while done < max_rounds:
+    while True:
         current = labels
         for _ in range(block):
             via_edges = edges.join(current.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
@@ -43,7 +43,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200, block: int = 4
             )
             current = jump.select("v", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
         current = stored(current)
-        done += block
         changed = current.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
         labels = current
         if changed == 0:
@@ -54,12 +53,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200, block: int = 4
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, block: int = 10, max_iterations: int = 400) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, block: int = 10) -> DataFrame:
     """PageRank on an undirected, unweighted graph; ranks sum to 1.
 
     ``rank(v) = (1 - d) / N + d * sum(rank(u) / deg(u))`` over neighbours.
-    Iterations run in blocks of ``block`` between checkpoints and stop when
-    the largest change in a block falls below ``tol``.
+    Iterations run in blocks of ``block`` between checkpoints until no rank
+    changes by more than the share ``tol`` of itself within a block, so
+    accuracy does not depend on the number of vessels.
     """
     degrees = stored(edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree")))
     n = degrees.count()
@@ -67,8 +67,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, block:
         return degrees.select(F.col("src").alias("mmsi"), "degree", F.lit(0.0).alias("rank"))
     out_edges = stored(edges.join(degrees, "src").select("src", "dst", (F.lit(1.0) / F.col("degree")).alias("w")))
     ranks = stored(degrees.select(F.col("src").alias("v"), F.lit(1.0 / n).alias("rank")))
-    done = 0
-    while done < max_iterations:
+    while True:
         current = ranks
         for _ in range(block):
             contrib = out_edges.join(current.withColumnRenamed("v", "src"), "src").groupBy("dst").agg(
@@ -78,9 +77,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, block:
                 contrib.withColumnRenamed("dst", "v"), "v", "left"
             ).select("v", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"))
         current = stored(current)
-        done += block
         delta = current.join(ranks.withColumnRenamed("rank", "old"), "v").agg(
-            F.max(F.abs(F.col("rank") - F.col("old"))).alias("d")
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")
         ).first()["d"]
         ranks = current
         if delta is None or delta < tol:

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import haversine_nm, lat_reach_degrees, lon_reach_degrees
+from wakeline.sinks.writers import stored
 
 # Extra margin, in degrees, when copying into neighbour cells; more copies never change results.
 _EDGE = 1e-9
@@ -43,10 +44,8 @@ class ProximityParams:
     grid_degrees: float = 0.02
     # Number of parts every home cell is split into, to spread hot cells over tasks.
     salt: int = 1
-    # Cells holding more home fixes than this are split into parts of about this size.
-    hot_cell_rows: int | None = 250_000
-    # At most this many of the hottest cells are split; the list is broadcast, so it stays this small.
-    max_hot_cells: int = 10_000
+    # Comparisons of two fixes that one part of a cell may need; fuller cells are split until no part needs more.
+    comparisons_per_part: int = 50_000_000
 
 
 DEFAULT_PROXIMITY = ProximityParams()
@@ -110,41 +109,28 @@ def expand_neighbor_cells(
     )
 
 
-def _split_hot_cells(home: DataFrame, copies: DataFrame, params: ProximityParams, group_cols: list[str]):
+def _split_cells(home: DataFrame, copies: DataFrame, params: ProximityParams, group_cols: list[str]):
     """Give home fixes a part number and repeat copies once per part of the cell they land in.
 
-    Every cell has ``params.salt`` parts; cells with more than
-    ``hot_cell_rows`` home fixes get about one part per ``hot_cell_rows``
-    fixes. Only the ``max_hot_cells`` hottest cells are listed, so the list
-    that is broadcast has a fixed bound; other cells keep ``salt`` parts,
-    which changes speed, never the pairs found. Part numbers come from a
-    hash of the row, so a recomputed task assigns the same parts.
+    A cell needs as many comparisons as its home fixes times its copies, and
+    gets one part per ``comparisons_per_part`` of them (``params.salt`` at
+    least). The cells with several parts are written once, so Spark knows the
+    list's size and broadcasts it only while it is small. Part numbers come
+    from a hash of the row, so a recomputed task assigns the same parts.
     """
     keys = [*group_cols, "time_bucket", "lat_cell", "lon_cell"]
-    base = F.lit(max(1, params.salt))
-    if params.hot_cell_rows is not None:
-        hot = (
-            home.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > params.hot_cell_rows)
-            .orderBy(F.col("_n").desc(), *keys)
-            .limit(params.max_hot_cells)
-            .select(*keys, F.ceil(F.col("_n") / params.hot_cell_rows).cast("int").alias("_parts"))
-        )
-        hot = F.broadcast(hot.select(*[F.col(k).alias(f"_h_{k}") for k in keys], "_parts"))
-        home = home.join(hot, [home[k] == hot[f"_h_{k}"] for k in keys], "left")
-        join_keys = {"time_bucket": "join_time_bucket", "lat_cell": "join_lat_cell", "lon_cell": "join_lon_cell"}
-        copies = copies.join(hot, [copies[join_keys.get(k, k)] == hot[f"_h_{k}"] for k in keys], "left")
-        home = home.drop(*[f"_h_{k}" for k in keys])
-        copies = copies.drop(*[f"_h_{k}" for k in keys])
-        parts_home = F.greatest(F.coalesce(F.col("_parts"), F.lit(1)), base)
-        parts_copy = parts_home
-    else:
-        parts_home = parts_copy = base
-    row = [c for c in home.columns if c not in ("_parts",)]
-    home = home.withColumn("_salt", F.pmod(F.xxhash64(*row), parts_home).cast("int")).drop("_parts")
-    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts_copy - 1))).drop("_parts")
-    return home, copies
+    landing = {"time_bucket": "join_time_bucket", "lat_cell": "join_lat_cell", "lon_cell": "join_lon_cell"}
+    fixes = home.groupBy(*keys).agg(F.count("*").alias("_home"))
+    landed = copies.groupBy(*[F.col(landing.get(k, k)).alias(k) for k in keys]).agg(F.count("*").alias("_copies"))
+    parts = F.ceil(F.col("_home").cast("double") * F.col("_copies") / params.comparisons_per_part)
+    split = fixes.join(landed, keys).select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.least(parts, "_home").cast("int").alias("_parts"))
+    split = stored(split.where("_parts > 1"))
+    n_parts = F.greatest(F.coalesce(F.col("_parts"), F.lit(1)), F.lit(max(1, params.salt)))
+    row = F.xxhash64(*home.columns)
+    home = home.join(split, [home[k] == split[f"_c_{k}"] for k in keys], "left").withColumn("_salt", F.pmod(row, n_parts).cast("int"))
+    copies = copies.join(split, [copies[landing.get(k, k)] == split[f"_c_{k}"] for k in keys], "left")
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return home.drop(*split.columns), copies.drop(*split.columns)
 
 
 def proximity_pairs(
@@ -160,16 +146,14 @@ def proximity_pairs(
     cols = [c for c in points.columns if c not in group_cols]
     home = with_cell_keys(points, params.time_bucket_seconds, params.grid_degrees)
     copies = expand_neighbor_cells(points, params, forward_only=True)
-    salted = params.salt > 1 or params.hot_cell_rows is not None
-    if salted:
-        home, copies = _split_hot_cells(home, copies, params, list(group_cols))
+    home, copies = _split_cells(home, copies, params, list(group_cols))
     a = home.select(
         *[F.col(g).alias(f"k_{g}") for g in group_cols],
         *[F.col(c).alias(f"{c}_x") for c in cols],
         F.col("time_bucket").alias("k_t"),
         F.col("lat_cell").alias("k_lat"),
         F.col("lon_cell").alias("k_lon"),
-        *([F.col("_salt").alias("k_salt")] if salted else []),
+        F.col("_salt").alias("k_salt"),
     )
     b = copies.select(
         *[F.col(g).alias(f"j_{g}") for g in group_cols],
@@ -177,7 +161,7 @@ def proximity_pairs(
         F.col("join_time_bucket").alias("j_t"),
         F.col("join_lat_cell").alias("j_lat"),
         F.col("join_lon_cell").alias("j_lon"),
-        *([F.col("_salt").alias("j_salt")] if salted else []),
+        F.col("_salt").alias("j_salt"),
     )
     tx, ty = F.unix_seconds("event_time_x"), F.unix_seconds("event_time_y")
     # x is the later fix of the pair in (time, mmsi) order; y was copied forward to reach it.
@@ -186,13 +170,12 @@ def proximity_pairs(
         (F.col("k_t") == F.col("j_t"))
         & (F.col("k_lat") == F.col("j_lat"))
         & (F.col("k_lon") == F.col("j_lon"))
+        & (F.col("k_salt") == F.col("j_salt"))
         & (F.col("mmsi_x") != F.col("mmsi_y"))
         & later
         & ((tx - ty) <= params.max_time_delta_seconds)
         & (haversine_nm("lat_x", "lon_x", "lat_y", "lon_y") <= params.max_candidate_distance_nm)
     )
-    if salted:
-        cond = cond & (F.col("k_salt") == F.col("j_salt"))
     for g in group_cols:
         cond = cond & (F.col(f"k_{g}") == F.col(f"j_{g}"))
     joined = a.join(b, cond, "inner")
@@ -279,14 +262,18 @@ def encounter_candidates_touching(
         "_changed",
         F.coalesce(F.col("_touched"), F.lit(False)) & (F.col("_since").isNull() | (F.col("event_time") >= F.col("_since"))),
     ).drop("_since", "_touched")
-    home = with_cell_keys(left, params.time_bucket_seconds, params.grid_degrees).select(
+    home = with_cell_keys(left, params.time_bucket_seconds, params.grid_degrees)
+    home, copies = _split_cells(home, expand_neighbor_cells(right, params), params, [])
+    home = home.select(
         *[F.col(c).alias(f"l_{c}") for c in POINT_COLUMNS],
         F.col("time_bucket").alias("k_t"), F.col("lat_cell").alias("k_lat"), F.col("lon_cell").alias("k_lon"),
+        F.col("_salt").alias("k_salt"),
     )
-    copies = expand_neighbor_cells(right, params).select(
+    copies = copies.select(
         *[F.col(c).alias(f"r_{c}") for c in POINT_COLUMNS],
         "_changed",
         F.col("join_time_bucket").alias("j_t"), F.col("join_lat_cell").alias("j_lat"), F.col("join_lon_cell").alias("j_lon"),
+        F.col("_salt").alias("j_salt"),
     )
     gap = F.abs(F.unix_seconds("l_event_time") - F.unix_seconds("r_event_time"))
     dist = haversine_nm("l_lat", "l_lon", "r_lat", "r_lon")
@@ -294,6 +281,7 @@ def encounter_candidates_touching(
         (F.col("k_t") == F.col("j_t"))
         & (F.col("k_lat") == F.col("j_lat"))
         & (F.col("k_lon") == F.col("j_lon"))
+        & (F.col("k_salt") == F.col("j_salt"))
         & (F.col("l_mmsi") != F.col("r_mmsi"))
         & (~F.col("_changed") | (F.col("l_mmsi") < F.col("r_mmsi")))
         & (gap <= params.max_time_delta_seconds)

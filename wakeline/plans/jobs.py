@@ -223,9 +223,7 @@ def named_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 def physical_collision_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each vessel pair flagged as a likely physical collision, with its closest flagged fixes."""
     pts = shared_clean_points(spark, base_dir)
-    return encounters.physical_collision_pairs(
-        encounters.named_candidates(proximity.encounter_candidates(pts), _dominant(pts))
-    )
+    return encounters.physical_collision_pairs(proximity.encounter_candidates(pts), _dominant(pts))
 
 
 def space_time_cell_load(spark: SparkSession, base_dir: str) -> DataFrame:
