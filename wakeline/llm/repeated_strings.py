@@ -5,7 +5,7 @@ group of copies spread over tasks:
 
 1. The string from each byte belongs to its anchor, the place in it where a
    hashed 32-byte gram is smallest. Equal strings have equal anchors, so up to
-   100 neighbouring strings with one anchor form a block and share a core.
+   50 neighbouring strings with one anchor form a block and share a core.
    Cores are counted over the corpus; where a core occurs once, none of its
    block's strings is repeated.
 2. Where a whole block occurs again, all its strings are repeated.
@@ -30,7 +30,7 @@ from wakeline.sinks.writers import stored
 
 LENGTH = 400
 GRAM = 32
-BLOCK = 100
+BLOCK = 50
 _PLACE = np.uint64((1 << 28) - 1)  # low bits of a gram's hash give way to its place, so that ties go to the first
 
 
@@ -125,7 +125,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A byte goes if any string of ``length`` bytes that covers it also starts
     anywhere else, in the same text or another; every copy goes, the first
-    included. ``length`` must exceed 132 bytes. ``kept`` may cut a character.
+    included. ``length`` must exceed 82 bytes. ``kept`` may cut a character.
 
     A null text counts as empty; shorter texts stay whole; repeated rows and
     rows sharing a ``doc_id`` are compared like any others. Other columns are
