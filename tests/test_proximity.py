@@ -139,3 +139,11 @@ def test_hot_cells_are_split_without_changing_pairs(spark):
     landed = copies.groupBy(*[f"join_{k}" for k in keys[:3]], "_salt").count().toDF(*keys, "copies")
     work = [r["count"] * r.copies for r in home.groupBy(*keys).count().join(landed, keys).collect()]
     assert len(work) > 10 and max(work) < 2.5 * 5_000
+
+
+def test_pairs_meet_across_the_antimeridian(spark):
+    rows = [(m, t, lat, lon if lon < 180 else lon - 360, *rest) for m, t, lat, lon, *rest in points(12, 120, -17.0, 180.0, 0.03, 900)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert {lon > 0 for _, _, _, lon, *_ in rows} == {True, False}
+    got = found(proximity.encounter_candidates(df))
+    assert got and got == brute(rows, 60, 0.25)

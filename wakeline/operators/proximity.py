@@ -75,6 +75,16 @@ def with_cell_keys(df: DataFrame, bucket_seconds: int, grid_degrees: float) -> D
     )
 
 
+def _lon_cells(west: Column, east: Column, grid: float) -> Column:
+    """Cells between two longitudes; what lies beyond 180 degrees on either side continues on the other."""
+    cells = lambda a, b: F.sequence(_floor_div(a, grid), _floor_div(b, grid))
+    none = F.array().cast("array<bigint>")
+    beyond_west = F.when(west < -180.0, cells(west + 360.0, F.lit(180.0))).otherwise(none)
+    beyond_east = F.when(east > 180.0, cells(F.lit(-180.0), east - 360.0)).otherwise(none)
+    crossing = (west < -180.0) | (east > 180.0)
+    return F.when(crossing, F.array_distinct(F.concat(cells(west, east), beyond_west, beyond_east))).otherwise(cells(west, east))
+
+
 def expand_neighbor_cells(
     df: DataFrame, params: ProximityParams = DEFAULT_PROXIMITY, forward_only: bool = False
 ) -> DataFrame:
@@ -102,10 +112,7 @@ def expand_neighbor_cells(
             "join_lat_cell",
             F.explode(F.sequence(_floor_div(F.col("lat") - lat_reach, grid), _floor_div(F.col("lat") + lat_reach, grid))),
         )
-        .withColumn(
-            "join_lon_cell",
-            F.explode(F.sequence(_floor_div(F.col("lon") - lon_reach, grid), _floor_div(F.col("lon") + lon_reach, grid))),
-        )
+        .withColumn("join_lon_cell", F.explode(_lon_cells(F.col("lon") - lon_reach, F.col("lon") + lon_reach, grid)))
     )
 
 
