@@ -16,6 +16,9 @@ from wakeline.sinks.writers import stored
 #: Universal hash functions a signature holds; their low bits fill three longs.
 N_HASHES = 192
 
+#: Buckets in which shingles are counted to tell common from rare ones; 8 MB, whatever the corpus size.
+BUCKETS = 1 << 20
+
 SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bits array<long>, bands array<long>"
 
 
@@ -79,6 +82,53 @@ def _confirm(words: int, percent: int):
     return task
 
 
+def _bucket_counts(words: int):
+    """Task that counts its documents' shingles in a fixed number of buckets."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in bounded(batches, "text"):
+            values, _ = shingles(batch.column("text"), words)
+            buckets, n = np.unique(values % np.uint64(BUCKETS), return_counts=True)
+            counts[buckets.astype(np.int64)] += n
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["bucket", "n"])
+
+    return task
+
+
+def _rarest(words: int, percent: int, frequency: np.ndarray):
+    """Task that lists the shingles, rarest first, of which a document shares at least one with every link.
+
+    ``frequency`` only sets the order, the same for all documents; buckets
+    shared by several shingles cost time but lose nothing.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            values, at = shingles(batch.column("text"), words)
+            found, sizes = [], []
+            for a, b in zip(at[:-1], at[1:], strict=True):
+                own = np.unique(values[a:b])
+                sizes.append(len(own))
+                order = np.lexsort((own, frequency[(own % np.uint64(BUCKETS)).astype(np.int64)]))
+                found.append(own[order[: len(own) - -(-percent * len(own) // 100) + 1]])
+            kept = np.array([len(f) for f in found])
+            rows = np.repeat(np.arange(len(batch)), kept)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate(found).view(np.int64)),
+                    batch.column("doc_id").take(pa.array(rows)),
+                    batch.column("root").take(pa.array(rows)),
+                    pa.array(np.arange(len(rows)) - np.repeat(np.cumsum(kept) - kept, kept), pa.int32()),
+                    pa.array(np.repeat(sizes, kept), pa.int32()),
+                ],
+                ["shingle", "doc_id", "root", "place", "n"],
+            )
+
+    return task
+
+
 def _plausible(percent: int, x: str, y: str):
     """Whether two documents can reach the threshold, by set sizes and by the bits of their signatures.
 
@@ -101,9 +151,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Documents with equal sets count as one until the end. The others meet in
     signature bands: each first with the most similar of its bands' end
-    members, then components with each other in the same way, and last with
-    every band member still outside their component, so no all-pairs list
-    arises within a group of copies.
+    members, then components with each other in the same way. Members of one
+    band that are still in different components meet last, by rare shingles
+    they share, so no all-pairs list arises within a group of copies.
 
     A null, empty or blank text has no shingles, is linked with nothing and
     kept. Rows without a ``doc_id`` are kept with a null component. Rows
@@ -135,7 +185,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = stored(links.union(_confirmed(nearest, texts, words, percent)))
     nearest = _nearest_between_components(ends, connected_components(links))
     links = stored(links.union(_confirmed(nearest, texts, words, percent)))
-    open_pairs = _pairs_between_components(members, sketches, connected_components(links), percent)
+    open_pairs = _pairs_between_components(members, texts, sketches, connected_components(links), words, percent)
     more = stored(_confirmed(open_pairs, texts, words, percent))
     roots = connected_components(links.union(more))
 
@@ -169,23 +219,38 @@ def _nearest_between_components(ends: DataFrame, roots: DataFrame) -> DataFrame:
     return apart.agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("best.a", "best.b")
 
 
-def _pairs_between_components(members: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Plausible pairs of band members that links so far leave in different components.
+def _pairs_between_components(members: DataFrame, texts: DataFrame, sketches: DataFrame, roots: DataFrame, words: int, percent: int) -> DataFrame:
+    """Plausible pairs of documents that share bands but that links so far leave in different components.
 
-    Members of a band's largest component only serve as partners of the rest,
-    so a band full of linked copies costs no more than its stragglers times
-    its size, and nothing once all its members are linked.
+    A crowd of texts from one template can share every band while few of its
+    pairs are links. Its documents therefore meet by their rarest shingles:
+    sets that overlap enough for a link share one among the first few of each
+    in any common order, and with rare ones first, those are the texts' own.
+    Members of a shingle's largest component only serve as partners of the rest.
     """
-    placed = members.select("band", "class_id").join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "class_id"))
-    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("band").agg(F.count("*").alias("parts"), F.max(F.struct("n", "root")).alias("most")).where("parts > 1")
-    placed = stored(placed.join(split.select("band", F.col("most.root").alias("main")), "band").join(sketches, "class_id"))
+    roots = roots.withColumnRenamed("node", "class_id")
+    placed = members.select("band", "class_id").join(roots, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_ = placed.join(split.select("band"), "band").select(F.col("class_id").alias("doc_id"), "root").distinct()
+    texts = stored(texts.join(open_, "doc_id"))
+
+    counted = texts.select("text").mapInArrow(_bucket_counts(words), "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(BUCKETS, np.int64)
+    frequency[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    rare = stored(texts.mapInArrow(_rarest(words, percent, frequency), "shingle long, doc_id long, root long, place int, n int"))
+
+    sizes = rare.groupBy("shingle", "root").agg(F.count("*").alias("members"))
+    split = sizes.groupBy("shingle").agg(F.count("*").alias("parts"), F.max(F.struct("members", "root")).alias("most")).where("parts > 1")
+    rare = stored(rare.join(split.select("shingle", F.col("most.root").alias("main")), "shingle"))
+    x, y = rare.where("root != main").alias("x"), rare.alias("y")
+    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    enough = (100 + percent) * left >= percent * (F.col("x.n") + F.col("y.n"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & once & enough)
+    pairs = pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
     _, plausible = _plausible(percent, "x", "y")
-    x, y = placed.where("root != main").alias("x"), placed.alias("y")
-    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.class_id") < F.col("y.class_id"))
-    pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root")) & once & plausible)
-    return pairs.select(F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")).distinct()
+    pairs = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.class_id")).join(sketches.alias("y"), F.col("b") == F.col("y.class_id"))
+    return pairs.where(plausible).select("a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
