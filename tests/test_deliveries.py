@@ -49,3 +49,14 @@ def test_flagged_pairs_are_ranked_as_reported_before_names_are_filled(spark):
     names = spark.createDataFrame([(1, "ZED")], "mmsi long, name string")
     got = encounters.physical_collision_pairs(pairs, names).first()
     assert (got.name_a, got.name_b, got.flagged_rows) == ("ZED", "B", 2)
+
+
+def test_archive_rerun_empties_a_day(spark, tmp_path):
+    columns = tables.ARCHIVED_POINTS.replace("event_date date, ", "").replace(", run long", "")
+    point = lambda day: (dt.datetime(2021, 12, day, 12), 219000001, 55.0, 14.0, 5.0, 90.0, "", "", "", 1.0, None, None, None)
+    archive = str(tmp_path / "archive")
+    days = lambda: sorted(r.event_date.day for r in tables.read_archive(spark, archive).collect())
+    tables.archive_clean_points(spark.createDataFrame([point(d) for d in (1, 2, 3)], columns), archive)
+    assert days() == [1, 2, 3]
+    tables.archive_clean_points(spark.createDataFrame([point(d) for d in (1, 3, 3)], columns), archive, days=["2021-12-02", "2021-12-03"])
+    assert days() == [1, 3, 3]

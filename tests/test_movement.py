@@ -68,3 +68,12 @@ def test_ship_types_are_learned_from_behaviour(spark):
     assert len(got) == 15
     right = sum(got[219001000 + v] == list(kinds)[v % 3] for v in range(0, 150, 10))
     assert right >= 13
+
+
+def test_convoys_need_overlapping_time(spark):
+    a, b, c = 219000001, 219000002, 219000003
+    at = lambda minute: BASE + dt.timedelta(minutes=minute)
+    runs = [(a, b, at(0), at(60), 61, 0.1), (b, c, at(2000), at(2040), 41, 0.1), (a, c, at(2030), at(2080), 51, 0.1)]
+    runs = spark.createDataFrame(runs, "mmsi_a long, mmsi_b long, start_time timestamp, end_time timestamp, minutes_together long, mean_distance_nm double")
+    got = {(r.group_start, r.mmsi, r.group_size, r.minutes_together) for r in movement.convoy_groups(runs).collect()}
+    assert got == {(at(0), a, 2, 61), (at(0), b, 2, 61), (at(2030), a, 3, 51), (at(2030), b, 3, 41), (at(2030), c, 3, 81)}

@@ -6,6 +6,8 @@ import math
 import random
 import unicodedata
 
+import numpy as np
+import pandas as pd
 
 from rows import hms, raw, raw_frame
 from wakeline.operators import graph, quality
@@ -72,3 +74,14 @@ def test_pagerank_solves_the_equations(spark):
         expect = 0.15 / n + 0.85 * sum(got[u][1] / len(nbrs[u]) for u in ns)
         assert got[v][0] == len(ns)
         assert math.isclose(got[v][1], expect, rel_tol=1e-9)
+
+
+def test_separation_of_positions_all_over_the_globe():
+    rnd = np.random.default_rng(3)
+    for spread in (1, 40, 120, 180):
+        lat, lon = rnd.uniform(-spread / 2, spread / 2, 30), rnd.uniform(-spread, spread, 30)
+        group = pd.DataFrame({"mmsi": 1, "event_time": pd.Timestamp("2021-12-01"), "lat": lat, "lon": lon})
+        p, m = np.radians(lat), np.radians(lon)
+        xyz = np.stack([np.cos(p) * np.cos(m), np.cos(p) * np.sin(m), np.sin(p)], axis=1)
+        farthest = quality.EARTH_RADIUS_NM * np.arccos(np.clip(xyz @ xyz.T, -1, 1)).max()
+        assert abs(quality._diameter_rows(group)["max_separation_nm"][0] - farthest) < 1e-3

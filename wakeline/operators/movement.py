@@ -8,11 +8,15 @@ Spark ML estimators, which train with distributed passes over the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators import graph, proximity
 from wakeline.operators.sequence import time_chunk, with_previous, with_running_sum
+from wakeline.sinks.writers import stored
+
+#: A spell's number is its vessel's id times this, plus the minute since 1970 in which it began.
+SPELL_MINUTES = 1 << 27
 
 
 def together_minutes(resampled: DataFrame, max_distance_nm: float = 0.5) -> DataFrame:
@@ -51,24 +55,37 @@ def sustained_pair_runs(
 
 
 def convoy_groups(runs: DataFrame) -> DataFrame:
-    """Vessels linked by sustained pair runs, grouped by connected components.
-
-    One row per vessel: ``group_id`` (smallest id in the group), the group's
-    size, the span of the vessel's runs and its minutes together with others.
+    """Vessels sailing together at the same time, from sustained pair runs.
+
+    A vessel's runs that overlap in time form one spell, and a run links the
+    spells of its two vessels, so meeting one partner today and another next
+    week makes two groups. One row per group and vessel: ``group_id`` (smallest
+    vessel in the group) and ``group_start`` (when that vessel's first spell in
+    the group began) name the group; then its number of vessels, the span of
+    the vessel's spells and their minutes, each minute counted once.
     """
-    edges = graph.encounter_edges(runs.select("mmsi_a", "mmsi_b"))
-    comps = graph.connected_components(edges)
-    both = runs.select(F.col("mmsi_a").alias("mmsi"), "start_time", "end_time", "minutes_together").unionByName(
-        runs.select(F.col("mmsi_b").alias("mmsi"), "start_time", "end_time", "minutes_together")
-    )
-    span = both.groupBy("mmsi").agg(
+    sides = runs.select("mmsi_a", "mmsi_b", "start_time", "end_time").withColumn("mmsi", F.explode(F.array("mmsi_a", "mmsi_b")))
+    by_start = Window.partitionBy("mmsi").orderBy("start_time", "end_time")
+    before = F.max("end_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    began = F.when(before.isNull() | (before < F.col("start_time")), F.col("start_time"))
+    sides = sides.withColumn("began", began).withColumn("began", F.last("began", ignorenulls=True).over(by_start))
+    sides = stored(sides.withColumn("spell", F.col("mmsi") * SPELL_MINUTES + F.floor(F.unix_seconds("began") / 60)))
+
+    links = sides.groupBy("mmsi_a", "mmsi_b", "start_time").agg(F.min("spell").alias("mmsi_a_"), F.max("spell").alias("mmsi_b_"))
+    edges = graph.encounter_edges(links.select(F.col("mmsi_a_").alias("mmsi_a"), F.col("mmsi_b_").alias("mmsi_b")))
+    groups = graph.connected_components(edges).select(F.col("mmsi").alias("spell"), "component_id")
+    spells = sides.groupBy("mmsi", "spell").agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"))
+    minutes = (F.unix_seconds("end_time") - F.unix_seconds("start_time")) / 60 + 1
+    members = spells.join(groups, "spell").groupBy("component_id", "mmsi").agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
-        F.sum("minutes_together").alias("minutes_together"),
+        F.sum(minutes.cast("long")).alias("minutes_together"),
     )
-    return comps.join(span, "mmsi").select(
-        F.col("component_id").alias("group_id"), "mmsi", F.col("component_size").alias("group_size"),
-        "start_time", "end_time", "minutes_together",
+    sizes = members.groupBy("component_id").agg(F.count("*").alias("group_size"))
+    return members.join(sizes, "component_id").select(
+        F.floor(F.col("component_id") / SPELL_MINUTES).alias("group_id"),
+        F.timestamp_seconds(F.col("component_id") % SPELL_MINUTES * 60).alias("group_start"),
+        "mmsi", "group_size", "start_time", "end_time", "minutes_together",
     )
 
 

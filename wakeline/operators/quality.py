@@ -124,31 +124,32 @@ def repeated_fixes(typed: DataFrame) -> DataFrame:
 def _diameter_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     """Largest haversine distance among one group's distinct positions.
 
-    Points are projected gnomonically around their mean, where great circles
-    are straight lines, so the farthest pair lies on the convex hull; only
-    hull vertices are compared pairwise.
+    Points within 45 degrees of their mean are projected gnomonically around
+    it, where great circles are straight lines, so the farthest pair lies on
+    the convex hull and only its vertices are compared. Wider spreads have no
+    such hull; all their positions are compared, a thousand rows at a time.
     """
     lat = np.radians(pdf["lat"].to_numpy())
     lon = np.radians(pdf["lon"].to_numpy())
     xyz = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
     c = xyz.mean(axis=0)
-    c = c / np.linalg.norm(c)
+    c = c / max(np.linalg.norm(c), 1e-300)
     e1 = np.cross([0.0, 0.0, 1.0], c)
     if np.linalg.norm(e1) < 1e-12:
         e1 = np.array([1.0, 0.0, 0.0])
     e1 = e1 / np.linalg.norm(e1)
     e2 = np.cross(c, e1)
     dots = xyz @ c
-    px = (xyz @ e1) / dots
-    py = (xyz @ e2) / dots
-    hull = _hull_indices(px, py)
-    hl, ho = lat[hull], lon[hull]
-    dphi = hl[:, None] - hl[None, :]
-    dlam = ho[:, None] - ho[None, :]
-    a = np.sin(dphi / 2) ** 2 + np.cos(hl)[:, None] * np.cos(hl)[None, :] * np.sin(dlam / 2) ** 2
-    d = 2 * EARTH_RADIUS_NM * np.arcsin(np.minimum(1.0, np.sqrt(a)))
+    if dots.min() > np.sqrt(0.5):
+        hull = _hull_indices((xyz @ e1) / dots, (xyz @ e2) / dots)
+        lat, lon = lat[hull], lon[hull]
+    largest = 0.0
+    for k in range(0, len(lat), 1000):
+        phi, lam = lat[k : k + 1000, None], lon[k : k + 1000, None]
+        a = np.sin((phi - lat) / 2) ** 2 + np.cos(phi) * np.cos(lat) * np.sin((lam - lon) / 2) ** 2
+        largest = max(largest, float(a.max()))
     out = pdf.iloc[:1][["mmsi", "event_time"]].copy()
-    out["max_separation_nm"] = float(d.max())
+    out["max_separation_nm"] = 2 * EARTH_RADIUS_NM * np.arcsin(min(1.0, np.sqrt(largest)))
     return out
 
 

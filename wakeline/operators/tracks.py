@@ -21,8 +21,13 @@ TRAJECTORY_COLUMNS = ["mmsi", "name", "event_time", "lat", "lon", "sog", "cog"]
 # ------------------------------------------------------------------- names
 
 
-def name_counts(points: DataFrame) -> DataFrame:
-    """How often each vessel reported each non-empty name (names compared exactly)."""
+def name_counts(points: DataFrame, vessels: DataFrame | None = None) -> DataFrame:
+    """How often each vessel reported each non-empty name (names compared exactly).
+
+    ``vessels`` (a table with ``mmsi``) limits the count to those vessels.
+    """
+    if vessels is not None:
+        points = points.join(vessels.select("mmsi").distinct(), "mmsi", "left_semi")
     return (
         points.where(F.length("name") > 0)
         .groupBy("mmsi", "name")

@@ -44,7 +44,8 @@ def encounter_summary(
     """
     top = stored(encounters.top_encounters(candidates, top_k))
     closest = encounters.closest_encounter(top)
-    dominant = tracks.dominant_name(tracks.name_counts(clean))
+    vessels = closest.select(F.explode(F.array("mmsi_a", "mmsi_b")).alias("mmsi"))
+    dominant = tracks.dominant_name(tracks.name_counts(clean, vessels))
     named = encounters.classify_encounters(encounters.fill_vessel_names(closest, dominant), threshold_nm)
     params = F.struct(*[F.lit(v).alias(k) for k, v in parameters.items()])
     return named.select(

@@ -48,11 +48,17 @@ TYPED_SCHEMA = T.StructType(
 )
 
 
+def delivered_name() -> Column:
+    """``<receiver>/<file>`` of the file that a row comes from."""
+    return F.substring_index(F.url_decode("_metadata.file_path"), "/", -2)
+
+
 def read_report_csv(spark: SparkSession, path) -> DataFrame:
     """Read delivered CSV files (a file, glob, directory or list) with a header line.
 
     Fields bind by position to :data:`RAW_FIELDS`; the header text is ignored,
-    short lines are padded with NULL. ``file_name`` is the path of the file.
+    short lines are padded with NULL. ``file_name`` is the file's folder and name,
+    as manifests list it.
     """
     raw = (
         spark.read.option("header", True)
@@ -60,7 +66,7 @@ def read_report_csv(spark: SparkSession, path) -> DataFrame:
         .schema(RAW_SCHEMA)
         .csv(path)
     )
-    return raw.select(*RAW_FIELDS, F.col("_metadata.file_path").alias("file_name"))
+    return raw.select(*RAW_FIELDS, delivered_name().alias("file_name"))
 
 
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +83,8 @@ def as_long(text) -> Column:
 def as_double(text) -> Column:
     """Number from text, NULL for anything unreadable."""
     c = F.col(text) if isinstance(text, str) else text
-    return c.try_cast("double")
+    # The cast alone would read Java literals such as 14f or 55.2d.
+    return F.when(~c.rlike(r"[0-9.][dDfF]\s*$"), c.try_cast("double"))
 
 
 def typed_columns() -> list[Column]:
