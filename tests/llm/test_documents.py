@@ -65,15 +65,20 @@ def shingle_set(text, words):
     return {tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if w else set()
 
 
-@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
-def test_near_duplicates_equal_brute_force(docs, rows, words, percent):
-    sets = {r[0]: shingle_set(r[1], words) for r in rows}
+def smallest_reachable(sets, percent):
     root = {i: i for i in sets}
     for _ in sets:
         for a, x in sets.items():
             for b, y in sets.items():
                 if x & y and 100 * len(x & y) >= percent * len(x | y):
                     root[a] = root[b] = min(root[a], root[b])
+    return root
+
+
+@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
+def test_near_duplicates_equal_brute_force(docs, rows, words, percent):
+    sets = {r[0]: shingle_set(r[1], words) for r in rows}
+    root = smallest_reachable(sets, percent)
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, words, percent).collect()}
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
         i: (len(sets[i]), root[i], root[i] == i) for i in sets
@@ -83,6 +88,22 @@ def test_near_duplicates_equal_brute_force(docs, rows, words, percent):
     assert {r.doc_id for r in left.collect()} == {i for i in root if root[i] == i}
 
 
+def test_links_within_a_crowd_from_one_template(spark):
+    """Most of these texts are similar but not linked; chains of links among them are all found."""
+    rng = random.Random(11)
+    crowd = [prose(rng, 200).split(" ")]
+    for _ in range(70):
+        text = list(rng.choice(crowd[-12:] + crowd[:1]))
+        for k in range(rng.choice((3, 5, 6, 8))):
+            text[rng.randrange(len(text))] = f"new{len(crowd)}x{k}"
+        crowd.append(text)
+    rows = [(i, " ".join(text)) for i, text in enumerate(crowd)]
+    root = smallest_reachable({i: shingle_set(text, 3) for i, text in rows}, 85)
+    assert 5 < len(set(root.values())) < 65
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == root
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
     rows = [(5, a), (5, b), (7, a), (9, b), (9, c), (2, c), (None, a), (None, None)]
