@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from rows import hms, raw, raw_frame
 from wakeline.operators import cleaning
-from wakeline.sources.reports import type_reports
+from wakeline.sources.reports import as_double, type_reports
 
 C_LAT, C_LON = 55.225, 14.245
 
@@ -98,3 +98,9 @@ def test_rejections_and_clean_points_add_up(spark):
     clean = cleaning.clean_reports(type_reports(frame)).count()
     assert len(rej) + clean == len(rows)
     assert sorted(r.reason for r in rej) == ["jump", "time"]
+
+
+def test_numbers_with_a_type_letter_are_not_numbers(spark):
+    texts = ["14f", "55.2d", "7.D ", "14", " 55.2", "1e2", "x", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.v for r in rows.select("i", as_double("t").alias("v")).orderBy("i").collect()] == [None, None, None, 14.0, 55.2, 100.0, None, None]
