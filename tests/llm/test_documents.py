@@ -138,6 +138,36 @@ def test_repeated_sentences_leave_the_first_copy(docs, rows):
         assert (r.n_removed == 0) == (r.text == original[i])
 
 
+def test_exact_copies_and_shared_passages_leave_nothing(spark):
+    rng = random.Random(12)
+    passages = [prose(rng, n).rstrip(".") + "." for n in range(50, 90)] + [prose(rng, 60).replace(".", "")]
+    rows = []
+    for k, passage in enumerate(passages):
+        rows += [(3 * k, passage), (3 * k + 1, passage), (3 * k + 2, f"Before {k}.\n{passage}\nAfter {k}.")]
+    got = {r.doc_id: r.text for r in drop_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, passage in enumerate(passages):
+        assert (got[3 * k], got[3 * k + 1], got[3 * k + 2]) == (passage, "", f"Before {k}.\nAfter {k}.")
+
+
+def test_repeated_sentences_equal_all_runs(spark):
+    """A sentence goes exactly if some run of sentences around it, long enough, occurred before."""
+    rng = random.Random(13)
+    pool = [" ".join(rng.choice(WORDS) for _ in range(n)) + "." for n in (1, 2, 4, 7, 9, 12, 19, 21, 49, 50, 55)]
+    texts, seen, want = [[rng.choice(pool) for _ in range(rng.randint(1, 9))] for _ in range(60)], set(), []
+    for text in texts:
+        gone = set()
+        for a in range(len(text)):
+            runs = {b: tuple(text[a:b]) for b in range(a + 1, len(text) + 1)}
+            long_enough = {b: run for b, run in runs.items() if len(" ".join(run).split()) >= (20 if len(run) > 1 else 50)}
+            for b, run in long_enough.items():
+                gone.update(range(a, b) if run in seen else ())
+            seen.update(long_enough.values())
+        want.append([x for k, x in enumerate(text) if k not in gone])
+    frame = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text.split() for r in drop_repeated_sentences(frame).collect()}
+    assert got == {k: " ".join(text).split() for k, text in enumerate(want)}
+
+
 def test_statistics_equal_plain_counts(docs):
     for r in docs.select("text", text_statistics(F.col("text")).alias("s"), word_count(F.col("text")).alias("n")).collect():
         w = split(r.text)

@@ -1,9 +1,11 @@
 """Remove passages that documents share, in whole sentences, keeping the first document's copy.
 
 A sentence ends at a word closed by ``.``, ``!`` or ``?`` or at a line's end.
-From every sentence runs the shortest span of consecutive sentences that has
-at least ``MIN_SENTENCES`` sentences and ``MIN_WORDS`` words. Spans are hashed
-and joined over all documents.
+A span is a run of at least ``MIN_SENTENCES`` consecutive sentences with
+``MIN_WORDS`` words, or a single sentence of ``LONG_SENTENCE`` words. The
+shortest span from each sentence and the shortest one up to it are hashed and
+joined over all documents: together they cover whatever any longer shared
+span covers.
 """
 
 from __future__ import annotations
@@ -20,18 +22,21 @@ from wakeline.llm.columns import LOWER, bounded, combine, span_hashes, text_byte
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
+LONG_SENTENCE = 50
 
 
 @dataclass
 class Spans:
-    """Sentences and spans of a text column: per row the bounds of its sentences, per sentence its bytes and span."""
+    """Sentences and spans of a text column, both in order of their start, with each row's bounds in them."""
 
     data: np.ndarray
     offsets: np.ndarray
     rows: np.ndarray  # first sentence of each row, and one more
     starts: np.ndarray  # first byte of each sentence
-    last: np.ndarray  # last sentence of the span from each sentence, or -1
-    hashes: np.ndarray  # hash of that span
+    row_spans: np.ndarray  # first span of each row, and one more
+    first: np.ndarray  # first sentence of each span
+    last: np.ndarray  # last sentence of each span
+    hashes: np.ndarray  # hash of each span
 
 
 def spans(texts: pa.Array) -> Spans:
@@ -45,21 +50,23 @@ def spans(texts: pa.Array) -> Spans:
     stop = np.flatnonzero(closes) + 1  # word after each sentence
     begin = np.concatenate([[0], stop])[:-1]
     rows = np.searchsorted(begin, first_word)
-    # The sentence that holds the span's last needed word, within the row.
-    last = np.maximum(np.searchsorted(stop, begin + MIN_WORDS), np.arange(len(begin)) + MIN_SENTENCES - 1)
-    row_end = np.repeat(rows[1:], np.diff(rows))
-    last[last >= row_end] = -1
-    hashes = np.zeros(len(begin), np.uint64)
-    whole = last >= 0
-    hashes[whole] = combine(hashed, begin[whole], stop[last[whole]])
-    return Spans(data, offsets, rows, starts[begin], last, hashes)
+    each, long = np.arange(len(begin)), stop - begin >= LONG_SENTENCE
+    until = np.where(long, each, np.maximum(np.searchsorted(stop, begin + MIN_WORDS), each + MIN_SENTENCES - 1))
+    since = np.where(long, each, np.minimum(np.searchsorted(begin, stop - MIN_WORDS, "right") - 1, each - MIN_SENTENCES + 1))
+    onward = until < np.repeat(rows[1:], np.diff(rows))
+    back = (since >= np.repeat(rows[:-1], np.diff(rows))) & (until[since] != each)  # without those that are in both lists
+    first, last = np.concatenate([each[onward], since[back]]), np.concatenate([until[onward], each[back]])
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], last[order]
+    hashes = combine(hashed, begin[first], stop[last])
+    return Spans(data, offsets, rows, starts[begin], np.searchsorted(first, rows), first, last, hashes)
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task that lists each document's distinct spans."""
     for batch in bounded(batches, "text"):
         found = spans(batch.column("text"))
-        own = [np.unique(found.hashes[a:b][found.last[a:b] >= 0]) for a, b in zip(found.rows[:-1], found.rows[1:], strict=True)]
+        own = [np.unique(found.hashes[a:b]) for a, b in zip(found.row_spans[:-1], found.row_spans[1:], strict=True)]
         ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(batch)), [len(x) for x in own])))
         hashes = np.concatenate(own).view(np.int64) if own else np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays([ids, pa.array(hashes)], ["doc_id", "span"])
@@ -72,12 +79,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for k, repeated in enumerate(batch.column("repeated").to_pylist()):
             a, b = found.rows[k], found.rows[k + 1]
-            hashes, last = found.hashes[a:b], found.last[a:b] - a
+            own = slice(found.row_spans[k], found.row_spans[k + 1])
+            first, last, hashes = found.first[own] - a, found.last[own] - a, found.hashes[own]
             drop = np.isin(hashes, np.array(repeated or [], np.int64).view(np.uint64))
-            drop |= ~np.isin(np.arange(b - a), np.unique(hashes, return_index=True)[1])
-            drop &= last >= 0
+            drop |= ~np.isin(np.arange(len(hashes)), np.unique(hashes, return_index=True)[1])
             change = np.zeros(b - a + 1, np.int64)
-            np.add.at(change, np.flatnonzero(drop), 1)
+            np.add.at(change, first[drop], 1)
             np.add.at(change, last[drop] + 1, -1)
             gone = np.cumsum(change[:-1]) > 0
             cuts = np.append(found.starts[a:b], found.offsets[k + 1])
