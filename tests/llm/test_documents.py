@@ -276,6 +276,15 @@ def test_leaks_are_found_with_a_few_edits(spark):
     assert sorted(r.doc_id for r in decontamination.drop_leaking_documents(docs, bench).collect()) == [12, 13, 14]
 
 
+def test_leaks_are_found_whatever_their_typography(spark):
+    item = "It's the baker's dog - \"Rex\" - that didn't bark, isn't it? So who's there... and why?"
+    typeset = "It\u2019s the baker\u2019s dog\u2009\u2014\u2009\u201cRex\u201d\u00a0\u2013 that didn\u2019t bark, isn\u00b4t it? So who\u2019s the\u00adre\u2026 and\u200b why\uff1f"
+    docs = spark.createDataFrame([(1, typeset), (2, "Before: \u00ab" + typeset + "\u00bb"), (3, "It\u2019s another dog.")], "doc_id long, text string")
+    for bench in (spark.createDataFrame([(7, text)], "item_id long, text string") for text in (item, typeset)):
+        assert sorted(decontamination.find_leaks(docs, bench).collect()) == [(1, 7, 0), (2, 7, 0)]
+        assert [r.doc_id for r in decontamination.drop_leaking_documents(docs, bench).collect()] == [3]
+
+
 def test_licences_are_found_whatever_their_spelling(spark):
     mit = next(text for name, text in LICENCE_TEXTS if name == "MIT")
     variant = "Copyright (c) 2020 Somebody\n\n" + mit.replace("sublicense", "sub-license").replace("\n", "  ").upper()

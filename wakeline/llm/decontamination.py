@@ -28,13 +28,15 @@ MIN_PIECE = 12
 #: Characters of items that one pass over the documents looks for.
 BLOCK_CHARS = 20_000_000
 
-# Letters and digits stay, as do all bytes of characters beyond ASCII.
+#: Punctuation, white space, accents standing alone and invisible characters of any script.
+IGNORED = r"[\p{P}\p{Z}\p{Sk}\p{Cc}\p{Cf}]+"
+# Of ASCII, letters and digits stay.
 _KEEP = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def normalised(texts: pa.Array) -> list[str]:
-    """Texts in lower case without white space and ASCII punctuation, one character per UTF-8 byte."""
-    data, offsets = text_bytes(pc.utf8_lower(texts.fill_null("")))
+    """Texts in lower case without white space, punctuation and ASCII symbols, one character per UTF-8 byte."""
+    data, offsets = text_bytes(pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), IGNORED, ""))
     keep = _KEEP[data]
     ends = np.concatenate([[0], np.cumsum(keep)])[offsets]
     whole = data[keep].tobytes().decode("latin-1")
