@@ -293,6 +293,19 @@ def test_licences_are_found_whatever_their_spelling(spark):
     assert {(r.doc_id, r.licence, r.whole_document) for r in got} == {(1, "MIT", True), (2, "MIT", False)}
 
 
+def test_full_texts_and_notices_of_common_licences_are_known(spark):
+    openings = {
+        "Apache-2.0": "Apache License", "BSD-2-Clause": "Redistribution and use", "BSD-3-Clause": "Redistribution and use", "GPL-2.0-only": "GNU GENERAL PUBLIC",
+        "GPL-3.0-only": "GNU GENERAL PUBLIC", "LGPL-2.1-only": "GNU LESSER GENERAL", "MPL-2.0": "Mozilla Public License", "Unlicense": "This is free and unencumbered",
+    }
+    full = {name: max((text for own, text in LICENCE_TEXTS if own == name), key=len) for name in openings}
+    assert all(opening in full[name][:200] and len(full[name]) > 1000 for name, opening in openings.items())
+    grant = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    rows = [*((text, name) for name, text in full.items()), (grant, "GPL-2.0-or-later"), ("SPDX-License-Identifier: AGPL-3.0-or-later", "AGPL-3.0-or-later")]
+    docs = spark.createDataFrame([(k, "Copyright (c) 1999 Somebody\n" + text) for k, (text, _) in enumerate(rows)], "doc_id long, text string")
+    assert {(r.doc_id, r.licence) for r in licence_scan(docs).collect() if r.whole_document} == {(k, name) for k, (_, name) in enumerate(rows)}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(4)
     rows = []
