@@ -293,6 +293,16 @@ def test_licences_are_found_whatever_their_spelling(spark):
     assert {(r.doc_id, r.licence, r.whole_document) for r in got} == {(1, "MIT", True), (2, "MIT", False)}
 
 
+def test_licences_inside_longer_documents_are_found(spark):
+    mit = next(text for name, text in LICENCE_TEXTS if name == "MIT")
+    gpl = max((text for name, text in LICENCE_TEXTS if name == "GPL-3.0-only"), key=len)
+    header = "/*\n * The MIT License\n *\n * Copyright (c) 2020 Somebody\n *\n" + "".join(f" * {line}\n" for line in mit.split("\n")) + " */\n"
+    narrow = "\n".join(mit.split())
+    rows = [(1, header + "int main() {}\n"), (2, f"Intro.\n{narrow}\nReleased under the MIT License.\nEnd."), (3, f"Both:\n{gpl}\n{mit}"), (4, gpl), (5, f"See:\n{mit} Except me.")]
+    got = licence_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(got) == [(1, "MIT", False, 1), (2, "MIT", False, 2), (3, "GPL-3.0-only", False, 1), (3, "MIT", False, 1), (4, "GPL-3.0-only", True, 1)]
+
+
 def test_full_texts_and_notices_of_common_licences_are_known(spark):
     openings = {
         "Apache-2.0": "Apache License", "BSD-2-Clause": "Redistribution and use", "BSD-3-Clause": "Redistribution and use", "GPL-2.0-only": "GNU GENERAL PUBLIC",

@@ -67,7 +67,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Licences that documents, or single lines of them, consist of."""
+    """Licences that documents, or runs of their lines, consist of."""
     return licence_scan(table(spark, folder, "documents"))
 
 
