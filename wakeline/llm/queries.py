@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import decontamination, near_duplicates, quality_rules, source_mix, token_shards, toxicity
+from wakeline.llm.disclosure import sanitise
+from wakeline.llm.fill_middle import fill_in_middle, original_text
 from wakeline.llm.licences import licence_scan
+from wakeline.llm.periodic_runs import collapse_runs
+from wakeline.llm.personal_data import KINDS
 from wakeline.llm.repeated_strings import drop_repeated_strings
 from wakeline.llm.sentence_dedup import drop_repeated_sentences
 from wakeline.llm.words import word_count
@@ -88,3 +92,48 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs counted, the one with the most rounds, and digests of all runs and of the collapsed text."""
+    cut = collapse_runs(docs).withColumn(
+        "best",
+        F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(b.length * a.period > a.length * b.period, b).otherwise(a)),
+    )
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return cut.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many addresses and numbers it held, and where they and the words that gave them away stood."""
+    clean = sanitise(table(spark, folder, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return clean.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the form and parts of its fill-in-the-middle example, and digests of the example and of the text read back."""
+    made = fill_in_middle(table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
