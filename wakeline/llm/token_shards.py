@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wakeline.llm.columns import bounded
+from wakeline.llm.columns import bounded, span_hashes, text_bytes, word_spans
 
 BLOCK_IDS = 1 << 17
-#: Distinct words an encoder remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
+#: Distinct words an encoder remembers before it starts afresh, at some 30 bytes each.
+KNOWN_WORDS = 2_000_000
+
+_NOT_SPACE = ~np.isin(np.arange(256), [0x20, 0x0A])
 
 BLOCKS = "shard int, first long, doc_ids array<long>, lengths array<long>, width int, ids binary"
 
@@ -54,8 +56,8 @@ def unpack(data: bytes, width: int, count: int, start: int = 0) -> np.ndarray:
 class Encoder:
     """Token ids of texts, by the tokenizers library.
 
-    With ``by_word`` each distinct word is encoded once and remembered. That
-    is right for tokenizers that split at white space and drop it.
+    With ``by_word`` each distinct word is encoded once and remembered by its
+    hash. That is right for tokenizers that split at white space and drop it.
     """
 
     def __init__(self, tokenizer_file: str, by_word: bool):
@@ -65,32 +67,37 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.pool, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.pool = np.concatenate([self.pool, np.fromiter((i for ids in new for i in ids), np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in new])])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Hashes of known words in ascending order, where each word's ids begin in the pool, and how many they are.
+        self.known = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.pool = np.empty(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        starts = len(self.pool) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self.known[0], hashes)
+        self.known = tuple(np.insert(old, at, new) for old, new in zip(self.known, (hashes, starts, sizes), strict=True))
+        self.pool = np.concatenate([self.pool, np.array(found.ids, np.uint32)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the number of each text's ids."""
         if not self.by_word:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)]
             return np.fromiter((i for ids in found for i in ids), np.uint32), np.array([len(ids) for ids in found], np.int64)
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known[0]) > KNOWN_WORDS:
             self._forget()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = [word for own in split for word in own]
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        lengths = self.starts[at + 1] - self.starts[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.pool[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], lengths)]
-        return ids, np.diff(ends[np.concatenate([[0], np.cumsum([len(own) for own in split], dtype=np.int64)])])
+        data, offsets = text_bytes(texts)
+        starts, ends, bounds = word_spans(data, offsets, _NOT_SPACE)
+        hashes, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.known[0], assume_unique=True)
+        if new.any():
+            raw = data.tobytes()
+            self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[first[new]], ends[first[new]], strict=True)])
+        at = np.searchsorted(self.known[0], hashes)[word]
+        lengths = self.known[2][at].astype(np.int64)
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.pool[np.arange(total[-1]) + np.repeat(self.known[1][at] - total[:-1], lengths)]
+        return ids, np.diff(total[bounds])
 
 
 @lru_cache(maxsize=1)
@@ -114,8 +121,8 @@ def _blocks(tokenizer_file: str, end_id: int, by_word: bool):
             names = ["shard", "first", "doc_ids", "lengths", "width", "ids"]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
-        for batch in bounded(batches, "text", max_bytes=1 << 19):
-            ids, lengths = encoder.encode(batch.column("text").fill_null("").to_pylist())
+        for batch in bounded(batches, "text", max_bytes=1 << 20):
+            ids, lengths = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             held.append((ids, lengths + 1, batch.column("doc_id")))
             if (size := sum(len(h[0]) for h in held)) >= BLOCK_IDS:
