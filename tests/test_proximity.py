@@ -133,7 +133,8 @@ def test_hot_cells_are_split_without_changing_pairs(spark):
     split = proximity.encounter_candidates(df, ProximityParams(comparisons_per_part=5_000))
     assert found(split) == plain == brute(rows, 60, 0.25)
     home, copies = proximity._split_cells(
-        proximity.with_cell_keys(df, 60, 0.02), proximity.expand_neighbor_cells(df, forward_only=True), ProximityParams(comparisons_per_part=5_000), []
+        proximity.with_cell_keys(df, 60, 0.02), df, proximity.expand_neighbor_cells(df, forward_only=True),
+        ProximityParams(comparisons_per_part=5_000), [],
     )
     keys = ["time_bucket", "lat_cell", "lon_cell", "_salt"]
     landed = copies.groupBy(*[f"join_{k}" for k in keys[:3]], "_salt").count().toDF(*keys, "copies")

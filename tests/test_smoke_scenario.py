@@ -84,17 +84,17 @@ def test_whole_job_writes_its_outputs(spark, tmp_path):
     (src / "ais_20211214.csv").write_text("\n".join([HEADER, *LINES]) + "\n")
     out = tmp_path / "out"
     run_encounter_job(spark, str(src), str(out))
-    summary = spark.read.json(str(out / "summary")).first()
+    summary = spark.read.json(str(out / "collision_result.json")).first()
     assert summary["collision_time"] == "2021-12-14 09:14:15"
     assert summary["clean_points_processed"] == 4 and summary["candidate_pairs_reported"] == 1
     assert summary["parameters"]["radius_nm"] == 50.0
-    traj = spark.read.option("header", True).csv(str(out / "trajectories")).collect()
+    traj = spark.read.option("header", True).csv(str(out / "collision_trajectories_20min.csv")).collect()
     assert [r.mmsi for r in traj] == ["211222002", "211222002", "265111001", "265111001"]
     tracks_ = {r["mmsi"]: r for r in spark.read.json(str(out / "tracks")).collect()}
     assert tracks_[265111001]["label"] == "265111001 - NORDLYS" and len(tracks_[211222002]["path"]) == 2
 
 
-def test_whole_job_without_candidates_writes_empty_outputs(spark, tmp_path):
+def test_whole_job_without_candidates_writes_nothing(spark, tmp_path):
     from wakeline.plans.encounter_job import run_encounter_job
 
     src = tmp_path / "in"
@@ -102,4 +102,4 @@ def test_whole_job_without_candidates_writes_empty_outputs(spark, tmp_path):
     (src / "ais_20211214.csv").write_text("\n".join([HEADER, *LINES[:2]]) + "\n")
     out = tmp_path / "out"
     run_encounter_job(spark, str(src), str(out))
-    assert spark.read.option("header", True).csv(str(out / "candidates")).count() == 0
+    assert not out.exists()

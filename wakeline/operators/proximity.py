@@ -85,6 +85,16 @@ def _lon_cells(west: Column, east: Column, grid: float) -> Column:
     return F.when(crossing, F.array_distinct(F.concat(cells(west, east), beyond_west, beyond_east))).otherwise(cells(west, east))
 
 
+def _copy_to_cells(df: DataFrame, times, lats, lons, params: ProximityParams) -> DataFrame:
+    """One row per cell between each pair of bounds, as ``join_*`` keys."""
+    bucket, grid = params.time_bucket_seconds, params.grid_degrees
+    return (
+        df.withColumn("join_time_bucket", F.explode(F.sequence(*[_floor_div(t, bucket) for t in times])))
+        .withColumn("join_lat_cell", F.explode(F.sequence(*[_floor_div(lat, grid) for lat in lats])))
+        .withColumn("join_lon_cell", F.explode(_lon_cells(*lons, grid)))
+    )
+
+
 def expand_neighbor_cells(
     df: DataFrame, params: ProximityParams = DEFAULT_PROXIMITY, forward_only: bool = False
 ) -> DataFrame:
@@ -94,48 +104,63 @@ def expand_neighbor_cells(
     ``[t - max_dt, t + max_dt]``.
     """
     dt = params.max_time_delta_seconds
-    grid = params.grid_degrees
     lat_reach = lat_reach_degrees(params.max_candidate_distance_nm) + _EDGE
     lon_reach = lon_reach_degrees(params.max_candidate_distance_nm, F.abs(F.col("lat"))) + _EDGE
     epoch = F.unix_seconds("event_time").cast("double")
-    return (
-        df.withColumn(
-            "join_time_bucket",
-            F.explode(
-                F.sequence(
-                    _floor_div(epoch if forward_only else epoch - dt, params.time_bucket_seconds),
-                    _floor_div(epoch + dt, params.time_bucket_seconds),
-                )
-            ),
-        )
-        .withColumn(
-            "join_lat_cell",
-            F.explode(F.sequence(_floor_div(F.col("lat") - lat_reach, grid), _floor_div(F.col("lat") + lat_reach, grid))),
-        )
-        .withColumn("join_lon_cell", F.explode(_lon_cells(F.col("lon") - lon_reach, F.col("lon") + lon_reach, grid)))
+    return _copy_to_cells(
+        df,
+        (epoch if forward_only else epoch - dt, epoch + dt),
+        (F.col("lat") - lat_reach, F.col("lat") + lat_reach),
+        (F.col("lon") - lon_reach, F.col("lon") + lon_reach),
+        params,
+    )
+
+
+def _crowds_in_reach(cells: DataFrame, params: ProximityParams) -> DataFrame:
+    """For every cell that fixes of a crowded cell can be copied into: how many fixes its crowded neighbours hold.
+
+    A cell can only need more than ``comparisons_per_part`` comparisons if it
+    or a neighbour is crowded, so the many cells with few fixes are not copied.
+    """
+    bucket, grid = params.time_bucket_seconds, params.grid_degrees
+    crowded = cells.where(F.col("fixes") >= (params.comparisons_per_part / 27) ** 0.5)  # 27: a cell and those touching it
+    start, south, west = F.col("time_bucket") * bucket, F.col("lat_cell") * grid, F.col("lon_cell") * grid
+    lat_reach = lat_reach_degrees(params.max_candidate_distance_nm)
+    lon_reach = lon_reach_degrees(params.max_candidate_distance_nm, F.greatest(F.abs(south), F.abs(south + grid)))
+    return _copy_to_cells(
+        crowded,
+        (start.cast("double"), (start + bucket - 1 + params.max_time_delta_seconds).cast("double")),
+        (south - lat_reach, south + grid + lat_reach),
+        (west - lon_reach, west + grid + lon_reach),
+        params,
     )
 
 
-def _split_cells(home: DataFrame, copies: DataFrame, params: ProximityParams, group_cols: list[str]):
+def _split_cells(home: DataFrame, others: DataFrame, copies: DataFrame, params: ProximityParams, group_cols: list[str]):
     """Give home fixes a part number and repeat copies once per part of the cell they land in.
 
-    A cell needs as many comparisons as its home fixes times its copies, and
-    gets one part per ``comparisons_per_part`` of them (``params.salt`` at
-    least). The cells with several parts are written once, so Spark knows the
-    list's size and broadcasts it only while it is small. Part numbers come
-    from a hash of the row, so a recomputed task assigns the same parts.
+    ``copies`` are the fixes of ``others`` in every cell they reach. A cell
+    needs about as many comparisons as its home fixes times those of the crowded
+    cells around it, and gets one part per ``comparisons_per_part`` of them
+    (``params.salt`` at least). The cells with several parts are written once,
+    so Spark knows the list's size and broadcasts it only while it is small.
+    Part numbers come from a hash of the row, so a recomputed task assigns the
+    same parts; how a cell is split never changes the pairs found.
     """
     keys = [*group_cols, "time_bucket", "lat_cell", "lon_cell"]
     landing = {"time_bucket": "join_time_bucket", "lat_cell": "join_lat_cell", "lon_cell": "join_lon_cell"}
     fixes = home.groupBy(*keys).agg(F.count("*").alias("_home"))
-    landed = copies.groupBy(*[F.col(landing.get(k, k)).alias(k) for k in keys]).agg(F.count("*").alias("_copies"))
+    cells = with_cell_keys(others, params.time_bucket_seconds, params.grid_degrees).groupBy(*keys).agg(F.count("*").alias("fixes"))
+    landed = _crowds_in_reach(cells, params).groupBy(*[F.col(landing.get(k, k)).alias(k) for k in keys]).agg(F.sum("fixes").alias("_copies"))
     parts = F.ceil(F.col("_home").cast("double") * F.col("_copies") / params.comparisons_per_part)
     split = fixes.join(landed, keys).select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.least(parts, "_home").cast("int").alias("_parts"))
     split = stored(split.where("_parts > 1"))
-    n_parts = F.greatest(F.coalesce(F.col("_parts"), F.lit(1)), F.lit(max(1, params.salt)))
-    row = F.xxhash64(*home.columns)
-    home = home.join(split, [home[k] == split[f"_c_{k}"] for k in keys], "left").withColumn("_salt", F.pmod(row, n_parts).cast("int"))
-    copies = copies.join(split, [copies[landing.get(k, k)] == split[f"_c_{k}"] for k in keys], "left")
+    row, n_parts = F.xxhash64(*home.columns), F.lit(max(1, params.salt))
+    if not split.isEmpty():
+        home = home.join(split, [home[k] == split[f"_c_{k}"] for k in keys], "left")
+        copies = copies.join(split, [copies[landing.get(k, k)] == split[f"_c_{k}"] for k in keys], "left")
+        n_parts = F.greatest(F.coalesce(F.col("_parts"), F.lit(1)), n_parts)
+    home = home.withColumn("_salt", F.pmod(row, n_parts).cast("int"))
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     return home.drop(*split.columns), copies.drop(*split.columns)
 
@@ -153,7 +178,7 @@ def proximity_pairs(
     cols = [c for c in points.columns if c not in group_cols]
     home = with_cell_keys(points, params.time_bucket_seconds, params.grid_degrees)
     copies = expand_neighbor_cells(points, params, forward_only=True)
-    home, copies = _split_cells(home, copies, params, list(group_cols))
+    home, copies = _split_cells(home, points, copies, params, list(group_cols))
     a = home.select(
         *[F.col(g).alias(f"k_{g}") for g in group_cols],
         *[F.col(c).alias(f"{c}_x") for c in cols],
@@ -270,7 +295,7 @@ def encounter_candidates_touching(
         F.coalesce(F.col("_touched"), F.lit(False)) & (F.col("_since").isNull() | (F.col("event_time") >= F.col("_since"))),
     ).drop("_since", "_touched")
     home = with_cell_keys(left, params.time_bucket_seconds, params.grid_degrees)
-    home, copies = _split_cells(home, expand_neighbor_cells(right, params), params, [])
+    home, copies = _split_cells(home, right, expand_neighbor_cells(right, params), params, [])
     home = home.select(
         *[F.col(c).alias(f"l_{c}") for c in POINT_COLUMNS],
         F.col("time_bucket").alias("k_t"), F.col("lat_cell").alias("k_lat"), F.col("lon_cell").alias("k_lon"),

@@ -139,6 +139,20 @@ def with_running_sum(
     )
 
 
+def with_row_number(df: DataFrame, key, order: list[str], chunk: Column, out: str) -> DataFrame:
+    """Add ``out``: the number of rows before each row of its key in ``order``. Tied rows are numbered one by one.
+
+    The sizes of chunks are summed per key, which gives each chunk's first number.
+    """
+    d = _chunked(df, key, chunk)
+    local = d.withColumn("_local", F.row_number().over(Window.partitionBy(*_keys(key), CHUNK).orderBy(*_cols(order))))
+    before = Window.partitionBy(*_keys(key)).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = d.groupBy(*_keys(key), CHUNK).agg(F.count("*").alias("_rows"))
+    offsets = sizes.select(*_keys(key), CHUNK, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, [*_keys(key), CHUNK])
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("_local") - 1 + F.col("_offset")).alias(out))
+
+
 def with_neighbors(
     df: DataFrame,
     key,

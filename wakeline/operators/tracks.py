@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import haversine_nm
 from wakeline.functions.timecols import utc_date
 from wakeline.operators.cleaning import FIX_ORDER
-from wakeline.operators.sequence import time_chunk, with_neighbors, with_previous, with_running_sum
+from wakeline.operators.sequence import time_chunk, with_neighbors, with_previous, with_row_number, with_running_sum
 
 TRAJECTORY_COLUMNS = ["mmsi", "name", "event_time", "lat", "lon", "sog", "cog"]
 
@@ -163,6 +163,25 @@ def vessel_track_lines(points: DataFrame) -> DataFrame:
     )
 
 
+def vessel_track_pieces(points: DataFrame, piece_rows: int = 200, chunk_seconds: int = 3600) -> DataFrame:
+    """Each vessel's day as ordered pieces of ``piece_rows`` points; only a day's last piece may be shorter.
+
+    Points are numbered within the hour and get the number of the day's earlier
+    points from a count per hour, so no task holds a whole busy day.
+    """
+    days = points.withColumn("day", utc_date("event_time"))
+    numbered = with_row_number(days, ["mmsi", "day"], FIX_ORDER, time_chunk("event_time", chunk_seconds), "_n")
+    point = F.struct("_n", "event_time", "lat", "lon", "sog")
+    pieces = numbered.groupBy("mmsi", "day", F.floor(F.col("_n") / piece_rows).alias("piece")).agg(F.array_sort(F.collect_list(point)).alias("_points"))
+    return pieces.select(
+        "mmsi", "day", "piece",
+        F.element_at("_points", 1).event_time.alias("start_time"),
+        F.element_at("_points", -1).event_time.alias("end_time"),
+        F.size("_points").cast("long").alias("point_count"),
+        F.transform("_points", lambda p: F.struct(p.event_time.alias("event_time"), p.lat.alias("lat"), p.lon.alias("lon"), p.sog.alias("sog"))).alias("points"),
+    )
+
+
 def density_grid(points: DataFrame, grid_degrees: float = 0.02, by_day: bool = True) -> DataFrame:
     """Distinct vessels and fixes per grid cell (and UTC day)."""
     keys = {
@@ -270,6 +289,28 @@ def stationary_periods(
     break a run. Fixes are ordered by time and position, and speed breaks the
     remaining ties so the runs never depend on input order.
     """
+    means = [F.avg("lat").alias("mean_lat"), F.avg("lon").alias("mean_lon")]
+    return _slow_runs(fixes, means, max_sog, max_gap_seconds, min_duration_seconds, chunk_seconds)
+
+
+def stops(
+    fixes: DataFrame,
+    max_sog: float = 1.0,
+    max_gap_seconds: int = 1800,
+    min_duration_seconds: int = 1800,
+    chunk_seconds: int = 86400,
+) -> DataFrame:
+    """The periods of :func:`stationary_periods` with their median ``lat`` and ``lon``, which single displaced fixes don't move.
+
+    A median is the smallest value with at least half of the rows at or below it.
+    """
+    medians = [F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})").alias(c) for c in ("lat", "lon")]
+    return _slow_runs(fixes, medians, max_sog, max_gap_seconds, min_duration_seconds, chunk_seconds)
+
+
+def _slow_runs(
+    fixes: DataFrame, position: list, max_sog: float, max_gap_seconds: int, min_duration_seconds: int, chunk_seconds: int
+) -> DataFrame:
     order = ["event_time", "lat", "lon", "sog"]
     chunk = time_chunk("event_time", chunk_seconds)
     d = fixes.select("mmsi", "event_time", "lat", "lon", "sog").withColumn("_slow", F.col("sog") < max_sog)
@@ -284,11 +325,10 @@ def stationary_periods(
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"),
         F.count(F.lit(1)).alias("fixes"),
-        F.avg("lat").alias("mean_lat"),
-        F.avg("lon").alias("mean_lon"),
+        *position,
     )
     dur = F.unix_seconds("end_time") - F.unix_seconds("start_time")
-    return runs.where(dur >= min_duration_seconds).select("mmsi", "start_time", "end_time", "fixes", "mean_lat", "mean_lon")
+    return runs.where(dur >= min_duration_seconds).drop("_run")
 
 
 def reporting_interval_stats(fixes: DataFrame, chunk_seconds: int = 86400) -> DataFrame:

@@ -5,14 +5,16 @@ Run it with ``python -m wakeline.plans.encounter_job --input <files>
 wakeline/plans/encounter_job.py ...`` on a cluster), or call
 :func:`run_encounter_job` from a session you own. It writes:
 
-* ``candidates``: the ``top_candidates`` closest pairs of fixes (headed CSV);
-* ``trajectories``: both vessels' clean fixes within ``trajectory_minutes``
-  of the closest encounter, ordered by vessel and time (headed CSV);
+* ``collision_candidates.csv``: the ``top_candidates`` closest pairs of fixes (headed CSV);
+* ``collision_trajectories_20min.csv``: both vessels' clean fixes within
+  ``trajectory_minutes`` of the closest encounter, ordered by vessel and time
+  (headed CSV; the name says twice the minutes);
 * ``tracks``: the map data for that slice, one row per vessel (JSON);
-* ``summary``: one JSON row with the closest pair, its names, position,
-  distance, physical-collision flag, run counts and the parameters.
+* ``collision_result.json``: one JSON row with the closest pair, its names,
+  position, distance, physical-collision flag, run counts and the parameters.
 
-With no candidate at all the outputs are written empty; the job does not fail.
+Each is a folder with one part file. With no candidate at all nothing is
+written; the job does not fail.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from wakeline.operators import cleaning, encounters, proximity, tracks
 from wakeline.operators.cleaning import CleaningRules
 from wakeline.operators.proximity import ProximityParams
-from wakeline.sinks.writers import stored, write_csv, write_summary_json, write_table
+from wakeline.sinks.writers import read_csv, stored, write_csv, write_summary_json, write_table
 from wakeline.sources.reports import read_report_csv, read_report_table, type_reports
 
 
@@ -71,13 +73,16 @@ def run_encounter_job(
     trajectory_minutes: int = 10,
     top_candidates: int = 100,
     clean_points_dir: str | None = None,
-) -> None:
-    """Run the whole job and write its four outputs under ``output_dir``.
+    multi_line: bool = False,
+) -> bool:
+    """Run the whole job and write its four outputs under ``output_dir``; False if there was no encounter to write.
+
+    ``multi_line`` reads CSV whose texts hold line breaks; each file is then read by one task.
 
     Clean points are written once (to ``clean_points_dir`` when given, else
     under the session's checkpoint folder) and every later stage reads them.
     """
-    raw = read_report_csv(spark, input_path) if input_format == "csv" else read_report_table(spark, input_path)
+    raw = read_report_csv(spark, input_path, multi_line) if input_format == "csv" else read_report_table(spark, input_path)
     clean = cleaning.clean_reports(type_reports(raw), rules)
     if clean_points_dir:
         write_table(clean, clean_points_dir)
@@ -86,12 +91,15 @@ def run_encounter_job(
         clean = stored(clean)
     candidates = proximity.encounter_candidates(clean, params)
     top = stored(encounters.top_encounters(candidates, top_candidates))
+    if top.isEmpty():
+        return False
     out = output_dir.rstrip("/")
-    write_csv(top, f"{out}/candidates", single_file=True, order=encounters.RANK_ORDER)
+    write_csv(top, f"{out}/collision_candidates.csv", single_file=True, order=encounters.RANK_ORDER)
 
     closest = encounters.closest_encounter(top)
     slice_ = tracks.trajectory_window(clean, closest, trajectory_minutes)
-    write_csv(slice_.select(*tracks.TRAJECTORY_COLUMNS), f"{out}/trajectories", single_file=True, order=["mmsi", "event_time"])
+    trajectories = f"{out}/collision_trajectories_{2 * trajectory_minutes}min.csv"
+    write_csv(slice_.select(*tracks.TRAJECTORY_COLUMNS), trajectories, single_file=True, order=["mmsi", "event_time"])
     tracks.track_summary(slice_, closest).drop("mmsi_a", "mmsi_b", "collision_time").coalesce(1).write.mode("overwrite").json(
         f"{out}/tracks"
     )
@@ -104,7 +112,20 @@ def run_encounter_job(
         "top_candidates": top_candidates,
     }
     summary = encounter_summary(clean, top, top_candidates, physical_collision_distance_nm, parameters)
-    write_summary_json(summary, f"{out}/summary")
+    write_summary_json(summary, f"{out}/collision_result.json")
+    return True
+
+
+def result_files(spark: SparkSession, output_dir: str, trajectory_minutes: int = 10) -> DataFrame:
+    """What a run of the job wrote: ``file``, ``records`` and ``fields`` in file order. Call it only after a run with candidates."""
+    out, found = output_dir.rstrip("/"), []
+    for name in ("collision_candidates.csv", f"collision_trajectories_{2 * trajectory_minutes}min.csv"):
+        table = read_csv(spark, f"{out}/{name}")
+        found.append(table.agg(F.count("*").alias("records")).select(F.lit(name).alias("file"), "records", F.array(*map(F.lit, table.columns)).alias("fields")))
+    name = "collision_result.json"
+    summary = spark.read.text(f"{out}/{name}")
+    found.append(summary.select(F.lit(name), F.lit(1).cast("long"), F.json_object_keys("value")))
+    return found[0].union(found[1]).union(found[2])
 
 
 def main(argv: list[str] | None = None) -> None:

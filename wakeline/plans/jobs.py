@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import approx, areas, cleaning, encounters, graph, movement, proximity, quality, tracks
+from wakeline.operators import approx, areas, cleaning, encounters, graph, instants, movement, places, proximity, quality, shared_ids, tracks
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules
 from wakeline.operators.proximity import DEFAULT_PROXIMITY, ProximityParams
+from wakeline.plans import corrections
 from wakeline.sinks.writers import stored
 from wakeline.sources.catalog import ReportStore
 
@@ -34,7 +35,7 @@ def _store(spark: SparkSession, base_dir: str) -> ReportStore:
 
 def clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean points as a lazy plan, for jobs that read them once."""
-    return cleaning.clean_reports(_store(spark, base_dir).typed_reports(), rules)
+    return cleaning.clean_reports(_store(spark, base_dir).moving_reports(), rules)
 
 
 def shared_clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -98,7 +99,7 @@ def top_encounters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def closest_moving_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which two moving vessels came closest, using only time, id, position and speed checks."""
-    typed = _store(spark, base_dir).typed_reports()
+    typed = _store(spark, base_dir).moving_reports()
     r = DEFAULT_RULES
     pts = cleaning.filter_speed_range(
         cleaning.filter_valid_position(cleaning.filter_valid_mmsi(cleaning.filter_time_range(typed, r.start, r.end))),
@@ -184,7 +185,7 @@ def report_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fix_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixes passing the point rules with their predecessor, gap, speed and jump verdict."""
-    seg = cleaning.fix_segments(_store(spark, base_dir).typed_reports())
+    seg = cleaning.fix_segments(_store(spark, base_dir).moving_reports())
     return seg.select(
         "mmsi", "event_time", "lat", "lon", "sog", "prev_time", "prev_lat", "prev_lon", "dt_seconds",
         "segment_nm", "observed_speed_knots", "kept",
@@ -193,12 +194,12 @@ def fix_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def jump_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixes removed by the jump rule, with the reason."""
-    return cleaning.jump_outliers(cleaning.fix_segments(_store(spark, base_dir).typed_reports()))
+    return cleaning.jump_outliers(cleaning.fix_segments(_store(spark, base_dir).moving_reports()))
 
 
 def implausible_jump_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vessel id: how often consecutive fixes imply impossible speed."""
-    return quality.implausible_jump_rates(cleaning.fix_segments(_store(spark, base_dir).typed_reports()))
+    return quality.implausible_jump_rates(cleaning.fix_segments(_store(spark, base_dir).moving_reports()))
 
 
 # ------------------------------------------------------------- names and tracks
@@ -251,6 +252,11 @@ def vessel_track_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.vessel_track_lines(clean_points(spark, base_dir))
 
 
+def vessel_track_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vessel's clean track per UTC day in ordered pieces of 200 points, written as a table."""
+    return stored(tracks.vessel_track_pieces(shared_clean_points(spark, base_dir)))
+
+
 def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Periods over 30 minutes when a vessel's clean track is silent, with the distance moved."""
     return tracks.reporting_gaps(clean_points(spark, base_dir))
@@ -261,14 +267,43 @@ def track_resample_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.track_resample_minute(clean_points(spark, base_dir))
 
 
-def stationary_periods(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Where and how long vessels stay still, from valid fixes in the study month."""
-    typed = _store(spark, base_dir).typed_reports()
+def _fixes_at_any_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid fixes in the study month with a usable speed, moving or not."""
+    typed = _store(spark, base_dir).moving_reports()
     r = DEFAULT_RULES
-    fixes = areas.valid_fixes(cleaning.filter_time_range(typed, r.start, r.end)).where(
+    return areas.valid_fixes(cleaning.filter_time_range(typed, r.start, r.end)).where(
         F.col("sog").isNotNull() & (F.col("sog") < 102.3)
     )
-    return tracks.stationary_periods(fixes)
+
+
+def stationary_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where and how long vessels stay still, from valid fixes in the study month."""
+    return tracks.stationary_periods(stored(_fixes_at_any_speed(spark, base_dir).select("mmsi", "event_time", "lat", "lon", "sog")))
+
+
+def _stops(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stationary periods by their median position, and the cells of the places they make up."""
+    fixes = stored(_fixes_at_any_speed(spark, base_dir).select("mmsi", "event_time", "lat", "lon", "sog"))
+    stops = stored(places.with_cell(tracks.stops(fixes)))
+    return stops, stored(places.place_cells(stops))
+
+
+def stop_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Harbours and anchorages in use, found from where at least two vessels lay still."""
+    return places.stop_places(*_stops(spark, base_dir))
+
+
+def port_voyages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vessel's voyages from one harbour or anchorage to the next, with its reports under way."""
+    moving = _store(spark, base_dir).moving_reports().where(
+        cleaning.valid_position() & F.col("event_time").isNotNull() & F.col("sog").between(1.0, 55.0)
+    )
+    return places.port_voyages(*_stops(spark, base_dir), stored(moving.select("mmsi", "event_time")))
+
+
+def dark_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silences of over 30 minutes that began under way, with others' reports heard meanwhile at the last position."""
+    return places.dark_periods(_store(spark, base_dir).located_reports())
 
 
 def reporting_interval_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,6 +321,25 @@ def vessel_pair_encounters(spark: SparkSession, base_dir: str) -> DataFrame:
     return encounters.vessel_pair_encounters(candidates(spark, base_dir))
 
 
+def encounter_verification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vessel pair's closest encounter, checked: both moving before and after, approaching, and no impossible jump."""
+    pts = shared_clean_points(spark, base_dir)
+    closest = stored(instants.closest_per_pair(proximity.encounter_candidates(pts)))
+    named = encounters.fill_vessel_names(closest, _dominant(pts))
+    return instants.verify_encounters(named, pts).select(
+        "mmsi_a", "mmsi_b", "name_a", "name_b", "collision_time", "time_delta_seconds", "distance_nm",
+        "moving_before", "moving_after", "approaching", "no_jump", "verified",
+    )
+
+
+def encounter_aftermath(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each vessel slowed, stopped or fell silent after its closest encounter with another."""
+    closest = stored(instants.closest_per_pair(candidates(spark, base_dir)))
+    vessels = instants.vessel_sides(closest).select("mmsi").distinct()
+    reports = _store(spark, base_dir).typed_reports().where("event_time IS NOT NULL").select("mmsi", "event_time", "sog")
+    return instants.encounter_aftermath(closest, stored(reports.join(vessels, "mmsi", "left_semi")))
+
+
 def closest_encounter_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """The closest encounter of each UTC day with that day's candidate and pair counts."""
     return encounters.closest_encounter_per_day(candidates(spark, base_dir))
@@ -347,12 +401,12 @@ def encounter_graph_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
 def study_area_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid fixes inside every study area's circle and period, once per area."""
     store = _store(spark, base_dir)
-    return areas.study_area_points(store.typed_reports(), store.study_areas())
+    return areas.study_area_points(store.located_reports(), store.study_areas())
 
 
 def _area_clean_and_candidates(spark: SparkSession, base_dir: str):
     store = _store(spark, base_dir)
-    clean = stored(areas.area_clean_points(store.typed_reports(), store.study_areas()))
+    clean = stored(areas.area_clean_points(store.moving_reports(), store.study_areas()))
     return store, clean, areas.area_candidates(clean)
 
 
@@ -371,7 +425,7 @@ def encounters_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
 def area_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits of vessels to study areas: enter and exit times and fixes."""
     store = _store(spark, base_dir)
-    return areas.area_visits(store.typed_reports(), store.study_areas())
+    return areas.area_visits(store.located_reports(), store.study_areas())
 
 
 # ------------------------------------------------------------------ feed quality
@@ -425,6 +479,18 @@ def receiver_daily_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.receiver_daily_coverage(store.typed_reports(), store.report_files())
 
 
+def redelivery_encounter_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which vessel pairs' encounters vanish, appear or change once redelivered files replace their originals."""
+    store = _store(spark, base_dir)
+    return corrections.encounter_corrections(store.moving_reports(), store.report_files())
+
+
+def shared_id_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fixes of every shared id, each assigned to one of the craft that use it."""
+    typed = _store(spark, base_dir).moving_reports()
+    return shared_ids.shared_id_tracks(stored(areas.valid_fixes(typed).select(*shared_ids.FIX_COLUMNS)))
+
+
 def redelivery_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each redelivered file compared with its original as multisets of rows."""
     store = _store(spark, base_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # ISO-8601 timestamps with an explicit UTC offset.
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ssXXX"
@@ -31,10 +31,18 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order: list[s
         .option("timestampFormat", ISO_TIMESTAMP)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV as :func:`write_csv` writes it, every column as text; texts may hold quotes and line breaks."""
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+
+
 def write_summary_json(summary: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the run summary (one row, nested parameters kept) as one JSON part."""
     summary.coalesce(1).write.mode("overwrite").option("timestampFormat", ISO_TIMESTAMP).json(path)

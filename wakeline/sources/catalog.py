@@ -26,6 +26,14 @@ class ReportStore:
     def typed_reports(self, keep_raw=()) -> DataFrame:
         return type_reports(self.raw_reports(), keep_raw)
 
+    def moving_reports(self) -> DataFrame:
+        """Typed reports with a readable position and speed, for jobs whose rules drop all others."""
+        return type_reports(self.raw_reports(), required=("latitude", "longitude", "sog"))
+
+    def located_reports(self) -> DataFrame:
+        """Typed reports with a readable position."""
+        return type_reports(self.raw_reports(), required=("latitude", "longitude"))
+
     def report_files(self) -> DataFrame:
         return self.spark.read.parquet(self.path("report_files"))
 
