@@ -580,6 +580,112 @@ FROM r WHERE sog < 1.0 GROUP BY mmsi, run
 HAVING date_diff('second', min(event_time), max(event_time)) >= 1800"""
 
 
+_SIDES_CTE = """sides AS (
+  SELECT mmsi_a, mmsi_b, mmsi_a AS mmsi, time_a AS fix_time, lat_a AS fix_lat, lon_a AS fix_lon,
+         collision_time, collision_lat, collision_lon, distance_nm FROM ranked WHERE rn = 1
+  UNION ALL
+  SELECT mmsi_a, mmsi_b, mmsi_b, time_b, lat_b, lon_b, collision_time, collision_lat, collision_lon, distance_nm
+  FROM ranked WHERE rn = 1
+)"""
+
+ENCOUNTER_VERIFICATION = f"""{_CAND_WITH}, {_DOMINANT_CTE}, {_PAIR_FIRST_CTE}, {_SIDES_CTE},
+near AS (
+  SELECT s.*, c.event_time, {_hav('c.lat', 'c.lon', 'fix_lat', 'fix_lon')} AS way,
+    {_hav('c.lat', 'c.lon', 'collision_lat', 'collision_lon')} AS off,
+    {_hav('fix_lat', 'fix_lon', 'collision_lat', 'collision_lon')} AS fix_off
+  FROM sides s JOIN clean c ON c.mmsi = s.mmsi
+   AND c.event_time BETWEEN collision_time - INTERVAL 10 MINUTE AND collision_time + INTERVAL 10 MINUTE
+), ends AS (
+  SELECT mmsi_a, mmsi_b, mmsi, max(event_time) FILTER (WHERE event_time < fix_time) AS t0,
+    min(event_time) FILTER (WHERE event_time > fix_time) AS t1 FROM near GROUP BY mmsi_a, mmsi_b, mmsi
+), checked AS (
+  SELECT mmsi_a, mmsi_b, mmsi, bool_or(event_time < fix_time) AS moved, bool_or(event_time > fix_time) AS moves,
+    bool_or(event_time < fix_time AND off > fix_off) AS nearing,
+    coalesce(min(way) FILTER (WHERE event_time = t0) / any_value(date_diff('second', t0, fix_time) / 3600.0), 0) <= 65
+      AND coalesce(min(way) FILTER (WHERE event_time = t1) / any_value(date_diff('second', fix_time, t1) / 3600.0), 0) <= 65 AS steady
+  FROM near JOIN ends USING (mmsi_a, mmsi_b, mmsi) GROUP BY mmsi_a, mmsi_b, mmsi
+), pairs AS (
+  SELECT mmsi_a, mmsi_b, bool_and(moved) AS moving_before, bool_and(moves) AS moving_after,
+    bool_and(nearing) AS approaching, bool_and(steady) AS no_jump FROM checked GROUP BY mmsi_a, mmsi_b
+)
+SELECT r.mmsi_a, r.mmsi_b, coalesce(nullif(r.name_a, ''), da.name, 'Unknown') AS name_a,
+  coalesce(nullif(r.name_b, ''), db.name, 'Unknown') AS name_b, collision_time, time_delta_seconds, distance_nm,
+  moving_before, moving_after, approaching, no_jump, moving_before AND moving_after AND approaching AND no_jump AS verified
+FROM ranked r JOIN pairs USING (mmsi_a, mmsi_b)
+LEFT JOIN dominant da ON da.mmsi = r.mmsi_a LEFT JOIN dominant db ON db.mmsi = r.mmsi_b
+WHERE rn = 1"""
+
+ENCOUNTER_AFTERMATH = f"""{_CAND_WITH}, {_PAIR_FIRST_CTE}, {_SIDES_CTE}
+SELECT mmsi_a, mmsi_b, s.mmsi, fix_time, distance_nm,
+  avg(sog) FILTER (WHERE sog BETWEEN 0 AND 55 AND event_time >= fix_time - INTERVAL 10 MINUTE AND event_time < fix_time) AS sog_before,
+  avg(sog) FILTER (WHERE sog BETWEEN 0 AND 55 AND event_time > fix_time AND event_time <= fix_time + INTERVAL 10 MINUTE) AS sog_after,
+  min(sog) FILTER (WHERE sog BETWEEN 0 AND 55 AND event_time > fix_time AND event_time <= fix_time + INTERVAL 10 MINUTE) AS min_sog_after,
+  count(*) FILTER (WHERE event_time > fix_time AND event_time <= fix_time + INTERVAL 10 MINUTE) AS reports_after,
+  date_diff('second', fix_time, min(event_time) FILTER (WHERE event_time > fix_time)) AS silent_seconds
+FROM sides s JOIN typed t ON t.mmsi = s.mmsi AND t.event_time IS NOT NULL
+GROUP BY mmsi_a, mmsi_b, s.mmsi, fix_time, distance_nm"""
+
+DARK_PERIODS = f"""WITH {TYPED_CTE},
+v AS (
+  SELECT *, sog BETWEEN 1 AND 55 AND NOT regexp_matches(nav_status, 'anchor|moored|aground|not defined|reserved') AS moving,
+    floor(lat / 0.02) AS la, floor(lon / 0.02) AS lo
+  FROM typed WHERE event_time IS NOT NULL AND mmsi BETWEEN 100000000 AND 999999999 AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+), seconds AS (
+  SELECT mmsi, event_time AS gap_start, lead(event_time) OVER (PARTITION BY mmsi ORDER BY event_time) AS gap_end
+  FROM (SELECT DISTINCT mmsi, event_time FROM v)
+), gaps AS (
+  SELECT s.mmsi, gap_start, gap_end, lat AS last_lat, lon AS last_lon, la, lo FROM seconds s
+  JOIN (SELECT *, row_number() OVER (PARTITION BY mmsi, event_time ORDER BY lat DESC, lon DESC) AS rn FROM v WHERE moving) m
+    ON m.mmsi = s.mmsi AND m.event_time = gap_start AND rn = 1
+  WHERE date_diff('second', gap_start, gap_end) > 1800
+)
+SELECT g.mmsi, gap_start, gap_end, last_lat, last_lon, count(v.mmsi) AS reports_nearby
+FROM gaps g LEFT JOIN v ON v.la = g.la AND v.lo = g.lo AND v.event_time > gap_start AND v.event_time < gap_end
+GROUP BY ALL"""
+
+_STOPS_CTE = STATIONARY_PERIODS.replace("WITH ", "", 1).replace(
+    "\nSELECT mmsi, min(event_time)", ",\nperiods AS (SELECT mmsi, min(event_time)"
+).replace("avg(lat) AS mean_lat, avg(lon) AS mean_lon", "quantile_disc(lat, 0.5) AS lat, quantile_disc(lon, 0.5) AS lon") + """),
+stops AS (SELECT *, CAST(floor(lat / 0.02) AS BIGINT) AS la, CAST(floor(if(lon = 180, -180, lon) / 0.02) AS BIGINT) AS lo FROM periods),
+used AS (SELECT la, lo FROM stops GROUP BY la, lo HAVING count(DISTINCT mmsi) >= 2),
+reach AS (
+  SELECT la, lo, la AS la2, lo AS lo2 FROM used
+  UNION
+  SELECT r.la, r.lo, u.la, u.lo FROM reach r JOIN used u
+    ON abs(u.la - r.la2) <= 1 AND (abs(u.lo - r.lo2) <= 1 OR abs(u.lo - r.lo2) = 17999)
+),
+cells AS (SELECT la, lo, min((la2, lo2)) AS place FROM reach GROUP BY la, lo),
+calls AS (SELECT s.*, place FROM stops s JOIN cells USING (la, lo))"""
+
+STOP_PLACES = f"""WITH RECURSIVE {_STOPS_CTE}
+SELECT place[1] AS lat_cell, place[2] AS lon_cell, count(DISTINCT (la, lo)) AS cells, count(DISTINCT mmsi) AS vessels,
+  count(*) AS stops, sum(date_diff('second', start_time, end_time) / 3600.0) AS hours
+FROM calls GROUP BY place"""
+
+PORT_VOYAGES = f"""WITH RECURSIVE {_STOPS_CTE},
+legs AS (
+  SELECT mmsi, end_time AS departed, lead(start_time) OVER w AS arrived, place, lead(place) OVER w AS next_place
+  FROM calls WINDOW w AS (PARTITION BY mmsi ORDER BY start_time)
+)
+SELECT l.mmsi, departed, arrived, place[1] AS from_lat_cell, place[2] AS from_lon_cell,
+  next_place[1] AS to_lat_cell, next_place[2] AS to_lon_cell, count(*) AS fixes
+FROM legs l JOIN typed t ON t.mmsi = l.mmsi AND t.event_time > departed AND t.event_time < arrived
+  AND sog BETWEEN 1 AND 55 AND t.lat BETWEEN -90 AND 90 AND t.lon BETWEEN -180 AND 180
+GROUP BY ALL"""
+
+_PAIR_COUNTS = "SELECT mmsi_a, mmsi_b, count(*) AS n, min(distance_nm) AS nm FROM candidates GROUP BY mmsi_a, mmsi_b"
+
+_CURRENT_ROWS = """FROM ais_reports WHERE file_name NOT IN (
+    SELECT r.redelivery_of FROM report_files r LEFT JOIN report_files o ON o.file_name = r.redelivery_of
+    WHERE r.redelivery_of IS NOT NULL AND (o.delivered_at IS NULL OR r.delivered_at > o.delivered_at))"""
+
+REDELIVERY_ENCOUNTER_CORRECTIONS = f"""SELECT mmsi_a, mmsi_b, coalesce(b.n, 0) AS candidates_before, coalesce(a.n, 0) AS candidates_after,
+  b.nm AS min_distance_before_nm, a.nm AS min_distance_after_nm,
+  CASE WHEN a.n IS NULL THEN 'withdrawn' WHEN b.n IS NULL THEN 'added' ELSE 'kept' END AS status
+FROM ({_CAND_WITH} {_PAIR_COUNTS}) b
+FULL JOIN ({_CAND_WITH.replace("FROM ais_reports", _CURRENT_ROWS)} {_PAIR_COUNTS}) a USING (mmsi_a, mmsi_b)"""
+
+
 # Queries whose result a reference statement above describes, by job name.
 REFERENCE_SQL = {
     "load_typed_reports": LOAD_TYPED_REPORTS,
@@ -624,4 +730,10 @@ REFERENCE_SQL = {
     "closest_encounter_per_area": CLOSEST_ENCOUNTER_PER_AREA,
     "encounters_per_area": ENCOUNTERS_PER_AREA,
     "stationary_periods": STATIONARY_PERIODS,
+    "encounter_verification": ENCOUNTER_VERIFICATION,
+    "encounter_aftermath": ENCOUNTER_AFTERMATH,
+    "dark_periods": DARK_PERIODS,
+    "stop_places": STOP_PLACES,
+    "port_voyages": PORT_VOYAGES,
+    "redelivery_encounter_corrections": REDELIVERY_ENCOUNTER_CORRECTIONS,
 }
