@@ -208,8 +208,12 @@ def jump_keeps(rules: CleaningRules = DEFAULT_RULES) -> Column:
 
 def fix_segments(typed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Fixes passing the point rules, each with its predecessor, gap, speed and ``kept`` flag."""
-    pts = apply_point_rules(typed, rules)
-    seg = with_segment_speed(with_previous_fix(pts, rules.chunk_seconds))
+    return judge_jumps(apply_point_rules(typed, rules), rules)
+
+
+def judge_jumps(passing: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Fixes that passed the point rules with their predecessor, gap, speed and ``kept`` flag."""
+    seg = with_segment_speed(with_previous_fix(passing, rules.chunk_seconds))
     return seg.withColumn("kept", jump_keeps(rules))
 
 

@@ -12,14 +12,16 @@ encounters within 60 s and 0.25 nm.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import approx, areas, cleaning, encounters, graph, instants, movement, places, proximity, quality, shared_ids, tracks
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules
 from wakeline.operators.proximity import DEFAULT_PROXIMITY, ProximityParams
-from wakeline.plans import corrections
-from wakeline.sinks.writers import stored
+from wakeline.plans import corrections, tables
+from wakeline.sinks.writers import shared_folder, stored, write_csv
 from wakeline.sources.catalog import ReportStore
 
 TOP_K = 100
@@ -39,8 +41,19 @@ def clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFA
 
 
 def shared_clean_points(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Clean points written once, for jobs that read them several times."""
-    return stored(clean_points(spark, base_dir, rules))
+    """Clean points written once, for jobs that read them several times.
+
+    The fixes that pass the point rules are written first, since the jump rule
+    reads them twice and raw text is costly to parse.
+    """
+    passing = stored(cleaning.apply_point_rules(_store(spark, base_dir).moving_reports(), rules))
+    judged = cleaning.judge_jumps(passing, rules)
+    return stored(judged.where("kept").select(*cleaning.CLEAN_COLUMNS))
+
+
+def _result_file(df: DataFrame, name: str) -> str:
+    """A new place for a result that is also written as a file or table of its own."""
+    return f"{shared_folder(df)}/results/{uuid.uuid4().hex}/{name}"
 
 
 def candidates(spark: SparkSession, base_dir: str, params: ProximityParams = DEFAULT_PROXIMITY) -> DataFrame:
@@ -65,8 +78,8 @@ def load_typed_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean moving-vessel points inside the study circle and month."""
-    return clean_points(spark, base_dir)
+    """Clean moving-vessel points inside the study circle and month, written as a table."""
+    return shared_clean_points(spark, base_dir)
 
 
 def clean_reports_short_gap_exempt(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,8 +106,10 @@ def encounter_candidates_custom(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def top_encounters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 100 closest candidates, as written to the candidates file."""
-    return _top(spark, base_dir)
+    """The 100 closest candidates, written to a new candidates file under the shared folder."""
+    top = stored(_top(spark, base_dir))
+    write_csv(top, _result_file(top, "collision_candidates.csv"), single_file=True, order=encounters.RANK_ORDER)
+    return top
 
 
 def closest_moving_pair(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,11 +128,14 @@ def closest_moving_pair(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def closest_encounter_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both vessels' clean fixes within ten minutes of the closest encounter."""
+    """Both vessels' clean fixes within ten minutes of the closest encounter, also written to a new trajectory file."""
     pts = shared_clean_points(spark, base_dir)
     closest = encounters.closest_encounter(proximity.encounter_candidates(pts))
     slice_ = tracks.trajectory_window(pts, closest, TRAJECTORY_MINUTES)
-    return slice_.select(*tracks.TRAJECTORY_COLUMNS).orderBy("mmsi", "event_time")
+    slice_ = stored(slice_.select(*tracks.TRAJECTORY_COLUMNS))
+    path = _result_file(slice_, f"collision_trajectories_{2 * TRAJECTORY_MINUTES}min.csv")
+    write_csv(slice_, path, single_file=True, order=["mmsi", "event_time"])
+    return slice_.orderBy("mmsi", "event_time")
 
 
 def closest_encounter_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,8 +197,11 @@ def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every raw report that does not become a clean point, with the first rule it failed."""
-    return cleaning.report_rejections(_store(spark, base_dir).raw_reports())
+    """Every raw report that does not become a clean point, with the first rule it failed, from a new quarantine table."""
+    raw = _store(spark, base_dir).raw_reports()
+    quarantine = _result_file(raw, "rejections")
+    tables.quarantine_rejections(raw, quarantine)
+    return spark.read.parquet(quarantine).select(*cleaning.REJECTION_RAW_FIELDS, "reason")
 
 
 def fix_segments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,7 +260,7 @@ def traffic_density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vessel_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vessel and UTC day: fixes, distance sailed, speeds and time span."""
-    return tracks.vessel_daily_activity(clean_points(spark, base_dir))
+    return tracks.vessel_daily_activity(shared_clean_points(spark, base_dir))
 
 
 def vessel_last_position(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,12 +280,12 @@ def vessel_track_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Periods over 30 minutes when a vessel's clean track is silent, with the distance moved."""
-    return tracks.reporting_gaps(clean_points(spark, base_dir))
+    return tracks.reporting_gaps(shared_clean_points(spark, base_dir))
 
 
 def track_resample_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean tracks resampled to one interpolated position per whole minute."""
-    return tracks.track_resample_minute(clean_points(spark, base_dir))
+    return tracks.track_resample_minute(shared_clean_points(spark, base_dir))
 
 
 def _fixes_at_any_speed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,7 +331,7 @@ def reporting_interval_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vessel: reports, distinct seconds and min / median / max reporting interval."""
     typed = _store(spark, base_dir).typed_reports()
     fixes = typed.where(F.col("event_time").isNotNull() & cleaning.valid_mmsi())
-    return tracks.reporting_interval_stats(fixes)
+    return tracks.reporting_interval_stats(stored(fixes.select("mmsi", "event_time")))
 
 
 # ---------------------------------------------------------- encounter analytics
@@ -425,7 +446,8 @@ def encounters_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
 def area_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits of vessels to study areas: enter and exit times and fixes."""
     store = _store(spark, base_dir)
-    return areas.area_visits(store.located_reports(), store.study_areas())
+    fixes = areas.valid_fixes(store.located_reports()).select("mmsi", "event_time", "lat", "lon")
+    return areas.area_visits(stored(fixes), store.study_areas())
 
 
 # ------------------------------------------------------------------ feed quality
@@ -470,7 +492,7 @@ def vessel_static_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per delivered file (and per file missing from the manifest): rows and problem counts."""
     store = _store(spark, base_dir)
-    return quality.file_ingest_audit(store.typed_reports(), store.report_files())
+    return stored(quality.file_ingest_audit(store.typed_reports(), store.report_files()))
 
 
 def receiver_daily_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -522,7 +544,7 @@ def approx_candidate_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def speed_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean fixes faster than their ship type's approximate 99th speed percentile."""
-    return approx.speed_anomalies(clean_points(spark, base_dir))
+    return approx.speed_anomalies(shared_clean_points(spark, base_dir))
 
 
 # ------------------------------------------------------------ movement patterns
@@ -530,7 +552,7 @@ def speed_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def convoy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vessels sailing within 0.5 nm of each other for at least 30 minutes, grouped."""
-    resampled = stored(tracks.track_resample_minute(clean_points(spark, base_dir)))
+    resampled = stored(tracks.track_resample_minute(shared_clean_points(spark, base_dir)))
     runs = movement.sustained_pair_runs(movement.together_minutes(resampled))
     return movement.convoy_groups(stored(runs))
 
