@@ -126,7 +126,8 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     entities = together.where("term IS NULL").select("entity", F.col("texts").alias("entity_texts"))
     counts = docs.select("text").mapInArrow(_terms, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("term_texts"))
     candidates = together.where("term IS NOT NULL AND varied")
-    counts = stored(counts.join(candidates.select("term").distinct(), "term", "left_semi").union(counts.where("term IS NULL")))
+    wanted = candidates.select(F.col("term").alias("wanted")).union(docs.sparkSession.range(1).select(F.lit(None).cast("long")))
+    counts = stored(counts.join(wanted.distinct(), F.col("term").eqNullSafe(F.col("wanted")), "left_semi"))  # no term: all texts
     total = counts.where("term IS NULL").select(F.col("term_texts").alias("total"))
     rated = candidates.join(counts, "term").join(entities, "entity").join(F.broadcast(total))  # total is one row
     own = F.log2(F.col("total") / F.col("entity_texts"))

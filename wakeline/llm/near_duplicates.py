@@ -266,4 +266,4 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Rows sharing a ``doc_id`` are one document and stay or go together.
     """
     dropped = stored(near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
