@@ -133,7 +133,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE
     """Pairs ``doc_id``, ``item_id`` and ``edits``: documents holding a test item.
 
     An item matches if at most ``edit_share`` of its characters differ, case,
-    white space and punctuation aside. Whole texts are searched. A null or
+    white space and punctuation aside. Every piece between two edits must be
+    ``MIN_PIECE`` characters long: items below twice that length must match
+    exactly, and items shorter than one piece are left out, since common words
+    would match them. Whole texts are searched. A null or
     empty text holds nothing; repeated rows are reported for each row; an
     empty table on either side gives no rows.
     """

@@ -25,7 +25,8 @@ BUCKET_BITS = 20
 #: Labelled documents that training uses, at most on average; they are chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 #: Features that the regression weighs: those whose log-count ratio stands out most for the texts that hold them.
-MAX_FEATURES = 1_024
+#: More of them fit chance patterns of the training texts and find fewer toxic ones.
+MAX_FEATURES = 2_048
 #: Fewest training texts that must hold a feature.
 MIN_TEXTS = 5
 
@@ -83,15 +84,19 @@ def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _regress(rows: np.ndarray, features: np.ndarray, values: np.ndarray, toxic: np.ndarray, rounds: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression with a small ridge penalty, by accelerated gradient descent on sparse binary features."""
-    weights, bias = np.zeros(len(values)), float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
+    """Logistic regression with a small ridge penalty, by accelerated gradient descent on sparse binary features.
+
+    Both kinds of text weigh the same in total, so that the rarer toxic ones are not given up for the others.
+    """
+    weights, bias = np.zeros(len(values)), 0.0
+    share = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (len(toxic) - toxic.sum()))
     ahead, ahead_bias, x = weights, bias, values[features]
-    step = 4 / (1 + np.bincount(rows, x * x, len(toxic)).mean() * 4)
+    step = 4 / (1 + (np.bincount(rows, x * x, len(toxic)) * share).sum() * 4)
     for k in range(rounds):
         guess = 1 / (1 + np.exp(-np.clip(np.bincount(rows, ahead[features] * x, len(toxic)) + ahead_bias, -30, 30)))
-        wrong = guess - toxic
-        slope = np.bincount(features, wrong[rows] * x, len(values)) / len(toxic) + 1e-5 * ahead
-        new, new_bias = ahead - step * slope, ahead_bias - step * wrong.mean()
+        wrong = (guess - toxic) * share
+        slope = np.bincount(features, wrong[rows] * x, len(values)) + 1e-5 * ahead
+        new, new_bias = ahead - step * slope, ahead_bias - step * wrong.sum()
         pull = k / (k + 3)
         ahead, ahead_bias = new + pull * (new - weights), new_bias + pull * (new_bias - bias)
         weights, bias = new, new_bias
