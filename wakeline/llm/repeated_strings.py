@@ -12,8 +12,8 @@ group of copies spread over tasks:
 3. Only strings of the blocks left, at the edges of copied passages, are
    hashed and counted one by one.
 
-Positions belong to a text, not to a document, so copies of a text share them.
-Equality is that of 64-bit hashes.
+A core, block or string that a large share of all documents holds is looked up
+in several tasks at once. Equality is that of 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from wakeline.sinks.writers import stored
 LENGTH = 400
 GRAM = 32
 BLOCK = 50
+#: A key with more than this fraction of all rows is dealt over several tasks, so fewer than this many keys are.
+SHARES = 2_000
 _PLACE = np.uint64((1 << 28) - 1)  # low bits of a gram's hash give way to its place, so that ties go to the first
 
 
@@ -80,46 +83,72 @@ def _blocks(length: int):
     return task
 
 
+def _listed(lists: pa.ListArray, offsets: np.ndarray, field: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries of all rows' lists: their row, their start within the batch's bytes, and another field."""
+    rows = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    entries = lists.flatten()
+    start, other = (pc.struct_field(entries, f).to_numpy(zero_copy_only=False) for f in ("start", field))
+    return rows, start + offsets[rows], other
+
+
 def _strings(length: int):
     """Task that hashes each string of the listed blocks."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", max_bytes=1 << 20):
             data, offsets = text_bytes(batch.column("text"))
-            for k, blocks in enumerate(batch.column("blocks").to_pylist()):
-                start, n = np.array([(b["start"], b["n"]) for b in blocks], np.int64).T
-                at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
-                own = data[offsets[k] : offsets[k + 1]]
-                keys = batch.column("key").take(pa.array(np.full(len(at), k)))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(at), pa.array(span_hashes(own, at, at + length).view(np.int64))], ["key", "start", "string"])
+            rows, start, n = _listed(batch.column("open"), offsets, "n")
+            at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+            rows = np.repeat(rows, n)
+            hashed = span_hashes(data, at, at + length).view(np.int64)
+            columns = [batch.column("key").take(pa.array(rows)), pa.array(at - offsets[rows]), pa.array(hashed)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "start", "string"])
 
     return task
 
 
 def _cut(length: int):
-    """Task that removes the strings at the listed positions."""
+    """Task that removes the strings of the copied blocks and the single ones, which are bits from a start on."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            rows = []
-            for k, found in enumerate(batch.column("repeated").to_pylist()):
-                own = data[offsets[k] : offsets[k + 1]]
-                change = np.zeros(len(own) + 1, np.int64)
-                if found:
-                    start, n = np.array([(b["start"], b["n"]) for b in found], np.int64).T
-                    np.add.at(change, start, 1)
-                    np.add.at(change, start + n - 1 + length, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                rows.append((len(own), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), own[~gone].tobytes()))
-            columns = zip(*rows, strict=True)
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            arrays = [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            _, start, n = _listed(batch.column("copied"), offsets, "n")
+            _, base, bits = _listed(batch.column("single"), offsets, "bits")
+            which, bit = np.nonzero(np.unpackbits(bits.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+            start, n = np.append(start, base[which] + bit), np.append(n, np.ones(len(bit), np.int64))
+            size = len(data) + 1
+            change = np.bincount(start, minlength=size) - np.bincount(start + n - 1 + length, minlength=size)
+            gone = np.cumsum(change[:-1]) > 0
+            begins = gone.copy()
+            begins[1:] &= ~gone[:-1]
+            first = offsets[:-1][np.diff(offsets) > 0]
+            begins[first] = gone[first]
+            removed, spans = (np.concatenate([[0], np.cumsum(x)])[offsets] for x in (gone, begins))
+            kept = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(batch), [None, pa.py_buffer(offsets - removed), pa.py_buffer(data[~gone])]
+            )
+            counts = [pa.array(np.diff(x).astype(np.int64)) for x in (offsets, removed, spans)]
+            columns = [batch.column("doc_id"), *counts, kept.cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return task
 
 
+def _look_up(rows: DataFrame, counted: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:
+    """``rows`` joined with ``counted``, which holds each of its ``keys`` once with the number of rows (``times``).
+
+    Keys with many rows are repeated under several part numbers, and their rows dealt over these.
+    """
+    total = counted.agg(F.sum("times")).first()[0] or 1
+    counted = counted.withColumn("parts", F.ceil(F.col("times") * SHARES / total).cast("int"))
+    frequent = counted.where("parts > 1").select(*keys, "parts")  # fewer than SHARES rows
+    part = F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col("parts")), F.lit(0)).cast("int")
+    rows = rows.join(F.broadcast(frequent), keys, "left").withColumn("part", part).drop("parts")
+    counted = counted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    return rows.join(counted, [*keys, "part"]).drop("part")
+
+
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and the bytes ``kept``.
 
@@ -131,24 +160,33 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows sharing a ``doc_id`` are compared like any others. Other columns are
     ignored; an empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("key"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
+    times = F.count("*").alias("times")
     blocks = docs.select("key", "text").mapInArrow(_blocks(length), "key long, start long, n long, core long, whole long")
-    shared = blocks.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
-    blocks = stored(blocks.join(shared, "core"))
-
-    classes = blocks.groupBy("core", "whole").agg(F.count("*").alias("times"), F.min("key").alias("one"))
-    classes = stored(classes)
-    edges = classes.where("times = 1").select("core").distinct()
-    copied = blocks.join(classes.where("times > 1").select("core", "whole"), ["core", "whole"]).select("key", "start", "n").distinct()
+    shared = stored(blocks.groupBy("core").agg(times).where("times > 1"))
+    blocks = stored(_look_up(blocks, shared, ["core"], ["key", "start"]).drop("times"))
+
+    classes = stored(blocks.groupBy("core", "whole").agg(times, F.min("key").alias("one")))
+    cores = stored(classes.groupBy("core").agg(times, F.bool_or(F.col("times") == 1).alias("edge")))
+    classes = _look_up(classes.withColumnRenamed("times", "copies"), cores, ["core"], ["whole"]).drop("times")
+    found = _look_up(blocks, classes.withColumnRenamed("copies", "times"), ["core", "whole"], ["key", "start"])
+    block = F.struct("start", "n")
     # One text stands for all that hold a copied block when edge strings look for partners.
-    to_hash = classes.join(edges, "core").select("core", "whole", F.col("one").alias("key"))
-    to_hash = blocks.join(to_hash, ["core", "whole", "key"]).select("key", F.struct("start", "n").alias("b"), "whole", "core").distinct()
-    to_hash = to_hash.groupBy("key").agg(F.collect_set("b").alias("blocks"))
-    texts = docs.select("key", "text").join(to_hash, "key").dropDuplicates(["key"])
+    found = found.groupBy("key").agg(
+        F.collect_set(F.when(F.col("times") > 1, block)).alias("copied"),
+        F.collect_set(F.when(F.col("edge") & (F.col("one") == F.col("key")), block)).alias("open"),
+    )
+    found = stored(found)
+
+    texts = docs.select("key", "text").join(found.where(F.size("open") > 0).select("key", "open"), "key").dropDuplicates(["key"])
     strings = stored(texts.mapInArrow(_strings(length), "key long, start long, string long"))
-    again = strings.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
-    single = strings.join(again, "string").select("key", "start", F.lit(1).cast("long").alias("n"))
-    repeated = copied.union(single).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("repeated"))
-    return docs.join(repeated, "key", "left").select("doc_id", "text", "repeated").mapInArrow(
+    again = stored(strings.groupBy("string").agg(times).where("times > 1"))
+    single = _look_up(strings, again, ["string"], ["key", "start"])
+    single = single.groupBy("key", F.expr("start DIV 64 * 64").alias("start")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(start % 64 AS INT))")).alias("bits")
+    )
+    single = single.groupBy("key").agg(F.collect_list(F.struct("start", "bits")).alias("single"))
+    repeated = found.select("key", "copied").join(single, "key", "left")
+    return docs.join(repeated, "key", "left").select("doc_id", "text", "copied", "single").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
