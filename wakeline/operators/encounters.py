@@ -182,20 +182,24 @@ def course_difference(cog_a, cog_b) -> Column:
     return F.when(valid, F.least(d, F.lit(360.0) - d))
 
 
+def encounter_type(difference: Column) -> Column:
+    """How two vessels meet, from the angle between their courses."""
+    return (
+        F.when(difference.isNull(), F.lit("unknown"))
+        .when(difference >= 170, F.lit("head_on"))
+        .when(difference <= 67.5, F.lit("overtaking"))
+        .otherwise(F.lit("crossing"))
+    )
+
+
 def encounter_type_classification(candidates: DataFrame) -> DataFrame:
     """Label each vessel pair's first-ranked candidate head-on, overtaking or crossing from the courses."""
     fields = ["collision_time", "distance_nm", "cog_a", "cog_b"]
     first = candidates.groupBy("mmsi_a", "mmsi_b").agg(first_ranked(candidates, fields).alias("f"))
     diff = course_difference("f.cog_a", "f.cog_b")
-    kind = (
-        F.when(diff.isNull(), F.lit("unknown"))
-        .when(diff >= 170, F.lit("head_on"))
-        .when(diff <= 67.5, F.lit("overtaking"))
-        .otherwise(F.lit("crossing"))
-    )
     return first.select(
         "mmsi_a", "mmsi_b", F.col("f.collision_time").alias("collision_time"),
-        F.col("f.distance_nm").alias("distance_nm"), diff.alias("course_difference"), kind.alias("encounter_type"),
+        F.col("f.distance_nm").alias("distance_nm"), diff.alias("course_difference"), encounter_type(diff).alias("encounter_type"),
     )
 
 

@@ -85,7 +85,7 @@ def _lon_cells(west: Column, east: Column, grid: float) -> Column:
     return F.when(crossing, F.array_distinct(F.concat(cells(west, east), beyond_west, beyond_east))).otherwise(cells(west, east))
 
 
-def _copy_to_cells(df: DataFrame, times, lats, lons, params: ProximityParams) -> DataFrame:
+def copy_to_cells(df: DataFrame, times, lats, lons, params: ProximityParams) -> DataFrame:
     """One row per cell between each pair of bounds, as ``join_*`` keys."""
     bucket, grid = params.time_bucket_seconds, params.grid_degrees
     return (
@@ -107,7 +107,7 @@ def expand_neighbor_cells(
     lat_reach = lat_reach_degrees(params.max_candidate_distance_nm) + _EDGE
     lon_reach = lon_reach_degrees(params.max_candidate_distance_nm, F.abs(F.col("lat"))) + _EDGE
     epoch = F.unix_seconds("event_time").cast("double")
-    return _copy_to_cells(
+    return copy_to_cells(
         df,
         (epoch if forward_only else epoch - dt, epoch + dt),
         (F.col("lat") - lat_reach, F.col("lat") + lat_reach),
@@ -127,7 +127,7 @@ def _crowds_in_reach(cells: DataFrame, params: ProximityParams) -> DataFrame:
     start, south, west = F.col("time_bucket") * bucket, F.col("lat_cell") * grid, F.col("lon_cell") * grid
     lat_reach = lat_reach_degrees(params.max_candidate_distance_nm)
     lon_reach = lon_reach_degrees(params.max_candidate_distance_nm, F.greatest(F.abs(south), F.abs(south + grid)))
-    return _copy_to_cells(
+    return copy_to_cells(
         crowded,
         (start.cast("double"), (start + bucket - 1 + params.max_time_delta_seconds).cast("double")),
         (south - lat_reach, south + grid + lat_reach),

@@ -108,6 +108,19 @@ def with_next(
     )
 
 
+def with_last_seen(df: DataFrame, key, order: list[str], value: str, chunk: Column, out: str) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` among the earlier rows of the same key, however long ago."""
+    d = _chunked(df, key, chunk)
+    earlier = Window.partitionBy(*_keys(key), CHUNK).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = d.withColumn("_local", F.last(value, ignorenulls=True).over(earlier))
+    tails = d.where(F.col(value).isNotNull()).groupBy(*_keys(key), CHUNK).agg(F.max_by(value, F.struct(*_cols(order))).alias("_tail"))
+    chunks = d.select(*_keys(key), CHUNK).distinct().join(tails, [*_keys(key), CHUNK], "left")
+    before = Window.partitionBy(*_keys(key)).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select(*_keys(key), CHUNK, F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
+    joined = local.join(carry, [*_keys(key), CHUNK], "left")
+    return joined.select(*[F.col(c) for c in df.columns], F.coalesce("_local", "_carry").alias(out))
+
+
 def with_running_sum(
     df: DataFrame,
     key,

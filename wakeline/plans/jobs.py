@@ -17,12 +17,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import approx, areas, cleaning, encounters, graph, instants, movement, places, proximity, quality, shared_ids, tracks
+from wakeline.functions.text import normal_name
+from wakeline.functions.timecols import parse_report_time
+from wakeline.operators import approx, areas, cleaning, collision_course, encounters, forecast, graph, instants, movement, places, proximity, quality, shared_ids, simplify, tracks
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules
 from wakeline.operators.proximity import DEFAULT_PROXIMITY, ProximityParams
 from wakeline.plans import corrections, tables
 from wakeline.sinks.writers import shared_folder, stored, write_csv
 from wakeline.sources.catalog import ReportStore
+from wakeline.sources.reports import as_long
 
 TOP_K = 100
 TRAJECTORY_MINUTES = 10
@@ -278,6 +281,16 @@ def vessel_track_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(tracks.vessel_track_pieces(shared_clean_points(spark, base_dir)))
 
 
+def simplified_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The few fixes that describe every clean track within 0.05 nm."""
+    return simplify.simplified_tracks(shared_clean_points(spark, base_dir))
+
+
+def position_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vessel's position in ten minutes, for fixes from 25 December on, learned from those before."""
+    return forecast.position_forecast(shared_clean_points(spark, base_dir))
+
+
 def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Periods over 30 minutes when a vessel's clean track is silent, with the distance moved."""
     return tracks.reporting_gaps(shared_clean_points(spark, base_dir))
@@ -322,6 +335,25 @@ def port_voyages(spark: SparkSession, base_dir: str) -> DataFrame:
     return places.port_voyages(*_stops(spark, base_dir), stored(moving.select("mmsi", "event_time")))
 
 
+def voyage_declarations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared destinations and arrival times compared with where and when vessels arrived."""
+    raw = _store(spark, base_dir).raw_reports().where("eta IS NOT NULL AND destination IS NOT NULL")
+    declared = raw.select(
+        as_long("mmsi").alias("mmsi"), parse_report_time("ts").alias("event_time"),
+        parse_report_time("eta").alias("eta"), normal_name(F.trim("destination")).alias("destination"),
+    )
+    complete = declared.where("mmsi IS NOT NULL AND event_time IS NOT NULL AND eta IS NOT NULL AND destination != ''")
+    return places.voyage_declarations(port_voyages(spark, base_dir), complete)
+
+
+def meetings_at_rest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vessels that lay still within 0.25 nm of each other for half an hour or more."""
+    fixes = stored(_fixes_at_any_speed(spark, base_dir).select("mmsi", "event_time", "lat", "lon", "sog"))
+    return places.meetings_at_rest(stored(places.with_cell(tracks.stops(fixes)))).select(
+        "mmsi_a", "mmsi_b", "start_time", "end_time", "lat", "lon", "distance_nm", "other_vessels"
+    )
+
+
 def dark_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silences of over 30 minutes that began under way, with others' reports heard meanwhile at the last position."""
     return places.dark_periods(_store(spark, base_dir).located_reports())
@@ -361,6 +393,20 @@ def encounter_aftermath(spark: SparkSession, base_dir: str) -> DataFrame:
     return instants.encounter_aftermath(closest, stored(reports.join(vessels, "mmsi", "left_semi")))
 
 
+def give_way_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which vessel of each pair's closest encounter had to give way, and whether it turned or slowed before."""
+    pts = shared_clean_points(spark, base_dir)
+    closest = stored(instants.closest_per_pair(proximity.encounter_candidates(pts)))
+    return instants.give_way_check(closest, pts)
+
+
+def early_collision_warnings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vessels on collision course within ten minutes, minute by minute, and whether they did meet."""
+    pts = shared_clean_points(spark, base_dir)
+    warnings = collision_course.collision_warnings(stored(collision_course.positions_at_minutes(pts)))
+    return collision_course.with_outcome(warnings, proximity.encounter_candidates(pts))
+
+
 def closest_encounter_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """The closest encounter of each UTC day with that day's candidate and pair counts."""
     return encounters.closest_encounter_per_day(candidates(spark, base_dir))

@@ -673,6 +673,76 @@ FROM legs l JOIN typed t ON t.mmsi = l.mmsi AND t.event_time > departed AND t.ev
   AND sog BETWEEN 1 AND 55 AND t.lat BETWEEN -90 AND 90 AND t.lon BETWEEN -180 AND 180
 GROUP BY ALL"""
 
+GIVE_WAY_CHECK = f"""{_CAND_WITH}, {_PAIR_FIRST_CTE},
+types AS (SELECT mmsi_a, mmsi_b, encounter_type FROM ({ENCOUNTER_TYPE_CLASSIFICATION})),
+sides AS (
+  SELECT mmsi_a, mmsi_b, mmsi_a AS mmsi, time_a AS t, sog_a AS sog, cog_a AS cog, sog_b AS osog, cog_b AS ocog FROM ranked WHERE rn = 1
+  UNION ALL
+  SELECT mmsi_a, mmsi_b, mmsi_b, time_b, sog_b, cog_b, sog_a, cog_a FROM ranked WHERE rn = 1
+), before AS (
+  SELECT s.mmsi_a, s.mmsi_b, s.mmsi, c.sog, c.cog,
+    row_number() OVER (PARTITION BY s.mmsi_a, s.mmsi_b, s.mmsi ORDER BY c.event_time, c.lat, c.lon, c.sog, c.cog) AS n
+  FROM sides s JOIN clean c ON c.mmsi = s.mmsi AND c.event_time >= t - INTERVAL 10 MINUTE AND c.event_time < t
+  WHERE c.cog >= 0 AND c.cog < 360 AND s.cog >= 0 AND s.cog < 360
+)
+SELECT mmsi_a, mmsi_b, mmsi, encounter_type,
+  CASE encounter_type WHEN 'head_on' THEN 'give_way'
+    WHEN 'overtaking' THEN CASE WHEN s.sog > osog THEN 'give_way' WHEN s.sog < osog THEN 'stand_on' ELSE 'unknown' END
+    WHEN 'crossing' THEN CASE WHEN (s.cog > ocog AND s.cog - ocog < 180) OR (s.cog < ocog AND ocog - s.cog > 180) THEN 'give_way' ELSE 'stand_on' END
+    ELSE 'unknown' END AS role,
+  s.cog - b.cog - 360 * ceil((s.cog - b.cog - 180) / 360) AS turn_degrees, s.sog - b.sog AS speed_change
+FROM sides s JOIN types USING (mmsi_a, mmsi_b) LEFT JOIN (SELECT * FROM before WHERE n = 1) b USING (mmsi_a, mmsi_b, mmsi)"""
+
+EARLY_COLLISION_WARNINGS = f"""{_CAND_WITH},
+m AS (
+  SELECT *, CAST(ceil({_epoch('event_time')} / 60.0) AS BIGINT) AS minute FROM clean WHERE cog >= 0 AND cog < 360
+), p AS (
+  SELECT mmsi, minute, lat, lon, sog * sin(radians(cog)) AS east, sog * cos(radians(cog)) AS north,
+    (minute * 60 - {_epoch('event_time')}) / 3600.0 AS age
+  FROM (SELECT *, row_number() OVER (PARTITION BY mmsi, minute ORDER BY event_time DESC, lat DESC, lon DESC, sog DESC, cog DESC) AS rn FROM m)
+  WHERE rn = 1
+), rel AS (
+  SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, minute,
+    (b.lon - a.lon) * 60 * cos(radians((a.lat + b.lat) / 2)) + b.east * b.age - a.east * a.age AS x,
+    (b.lat - a.lat) * 60 + b.north * b.age - a.north * a.age AS y, b.east - a.east AS u, b.north - a.north AS v
+  FROM p a JOIN p b USING (minute) WHERE a.mmsi < b.mmsi
+), t AS (SELECT *, -(x * u + y * v) / nullif(u * u + v * v, 0) AS h FROM rel),
+w AS (
+  SELECT mmsi_a, mmsi_b, make_timestamp(minute * 60000000) AS minute, sqrt(x * x + y * y) AS distance_nm,
+    sqrt(pow(x + u * h, 2) + pow(y + v * h, 2)) AS cpa_nm, h * 60 AS tcpa_minutes FROM t
+)
+SELECT *, EXISTS (
+  SELECT 1 FROM candidates c WHERE c.mmsi_a = w.mmsi_a AND c.mmsi_b = w.mmsi_b
+   AND c.collision_time >= w.minute AND c.collision_time <= w.minute + INTERVAL 10 MINUTE) AS met
+FROM w WHERE distance_nm > 0.25 AND cpa_nm <= 0.25 AND tcpa_minutes > 0 AND tcpa_minutes <= 10"""
+
+MEETINGS_AT_REST = f"""WITH RECURSIVE {_STOPS_CTE}
+SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, greatest(a.start_time, b.start_time) AS start_time, least(a.end_time, b.end_time) AS end_time,
+  (a.lat + b.lat) / 2 AS lat, (a.lon + b.lon) / 2 AS lon, {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_nm,
+  (SELECT count(DISTINCT o.mmsi) FROM stops o WHERE ((o.la = a.la AND o.lo = a.lo) OR (o.la = b.la AND o.lo = b.lo))
+    AND o.mmsi != a.mmsi AND o.mmsi != b.mmsi) AS other_vessels
+FROM stops a JOIN stops b ON a.mmsi < b.mmsi
+WHERE date_diff('second', greatest(a.start_time, b.start_time), least(a.end_time, b.end_time)) >= 1800
+  AND {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 0.25"""
+
+VOYAGE_DECLARATIONS = f"""WITH voyages AS ({PORT_VOYAGES}),
+declared AS (
+  SELECT TRY_CAST(trim(mmsi) AS BIGINT) AS mmsi, try_strptime(ts, '%d/%m/%Y %H:%M:%S') AS event_time, try_strptime(eta, '%d/%m/%Y %H:%M:%S') AS eta,
+    regexp_replace(trim(regexp_replace(upper(nfc_normalize(trim(destination))), '@+$', '')), ' {{2,}}', ' ', 'g') AS destination
+  FROM ais_reports
+), last AS (
+  SELECT v.mmsi, v.departed, v.arrived, v.to_lat_cell, v.to_lon_cell, d.destination, d.eta,
+    row_number() OVER (PARTITION BY v.mmsi, v.departed ORDER BY d.event_time DESC, d.eta DESC, d.destination DESC) AS n
+  FROM voyages v LEFT JOIN declared d ON d.mmsi = v.mmsi AND d.event_time > departed AND d.event_time < arrived
+   AND d.eta IS NOT NULL AND d.destination != ''
+), one AS (SELECT * EXCLUDE n FROM last WHERE n = 1),
+reached AS (SELECT destination, to_lat_cell, to_lon_cell, count(*) AS n FROM one WHERE destination IS NOT NULL GROUP BY ALL)
+SELECT one.*, date_diff('second', eta, arrived) / 60.0 AS delay_minutes,
+  CASE WHEN destination IS NOT NULL THEN NOT EXISTS (
+    SELECT 1 FROM reached r JOIN reached own ON own.destination = r.destination AND r.n > own.n
+    WHERE own.destination = one.destination AND own.to_lat_cell = one.to_lat_cell AND own.to_lon_cell = one.to_lon_cell) END AS usual_place
+FROM one"""
+
 _PAIR_COUNTS = "SELECT mmsi_a, mmsi_b, count(*) AS n, min(distance_nm) AS nm FROM candidates GROUP BY mmsi_a, mmsi_b"
 
 _CURRENT_ROWS = """FROM ais_reports WHERE file_name NOT IN (
@@ -736,4 +806,8 @@ REFERENCE_SQL = {
     "stop_places": STOP_PLACES,
     "port_voyages": PORT_VOYAGES,
     "redelivery_encounter_corrections": REDELIVERY_ENCOUNTER_CORRECTIONS,
+    "give_way_check": GIVE_WAY_CHECK,
+    "early_collision_warnings": EARLY_COLLISION_WARNINGS,
+    "meetings_at_rest": MEETINGS_AT_REST,
+    "voyage_declarations": VOYAGE_DECLARATIONS,
 }
