@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from wakeline.operators import proximity
 from wakeline.operators.proximity import ProximityParams
+from wakeline.sinks.writers import stored
 
 R = 3440.065
 SCHEMA = T.StructType(
@@ -148,3 +149,12 @@ def test_pairs_meet_across_the_antimeridian(spark):
     assert {lon > 0 for _, _, _, lon, *_ in rows} == {True, False}
     got = found(proximity.encounter_candidates(df))
     assert got and got == brute(rows, 60, 0.25)
+
+
+def test_copied_fixes_are_shuffled_however_small_their_table(spark):
+    fixes = stored(spark.createDataFrame(points(3, 50, 55.2, 14.2, 0.01, 60), SCHEMA))
+    wide = ProximityParams(max_time_delta_seconds=180, max_candidate_distance_nm=1.0)
+    touching = proximity.encounter_candidates_touching(fixes.where("mmsi % 2 = 0"), fixes, wide)
+    for pairs in (proximity.encounter_candidates(fixes, wide), touching):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [k_t" in plan and "BroadcastHashJoin [k_t" not in plan
