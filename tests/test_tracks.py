@@ -7,6 +7,7 @@ import random
 from pyspark.sql import types as T
 
 from wakeline.operators import areas, tracks
+from wakeline.sinks.writers import stored
 
 BASE = dt.datetime(2021, 12, 1)
 FIX = T.StructType(
@@ -208,3 +209,12 @@ def test_vessel_track_lines(spark):
     for k, pts in want.items():
         assert got[k].point_count == len(pts)
         assert [(p.event_time, p.lat, p.lon, p.sog) for p in got[k].points] == pts
+
+
+def test_closest_approach_computes_tracks_and_pairs_once(spark):
+    points = stored(spark.createDataFrame(track_rows(seed=8, vessels=2, n=50), FIX))
+    pairs = stored(spark.createDataFrame(
+        [(219000000, 219000001, BASE, BASE + dt.timedelta(hours=9))], "mmsi_a long, mmsi_b long, first_time timestamp, last_time timestamp"
+    ))
+    found = tracks.interpolated_closest_approach(points, pairs)
+    assert not set(found.inputFiles()) & {*points.inputFiles(), *pairs.inputFiles()}
