@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from rows import hms, raw, raw_frame
 from wakeline.operators import cleaning
+from wakeline.sinks.writers import stored
 from wakeline.sources.reports import as_double, type_reports
 
 C_LAT, C_LON = 55.225, 14.245
@@ -104,3 +105,9 @@ def test_numbers_with_a_type_letter_are_not_numbers(spark):
     texts = ["14f", "55.2d", "7.D ", "14", " 55.2", "1e2", "x", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert [r.v for r in rows.select("i", as_double("t").alias("v")).orderBy("i").collect()] == [None, None, None, 14.0, 55.2, 100.0, None, None]
+
+
+def test_audits_parse_delivered_text_once(spark):
+    reports = stored(raw_frame(spark, [raw(hms(1, 60 * i), 219000001, 55.2, 14.2, sog=s) for i, s in enumerate(["6.0", "0.1", "7.0"])]))
+    for audit in (cleaning.cleaning_funnel(type_reports(reports)), cleaning.report_rejections(reports)):
+        assert audit.count() and not set(audit.inputFiles()) & set(reports.inputFiles())
