@@ -103,3 +103,15 @@ def test_whole_job_without_candidates_writes_nothing(spark, tmp_path):
     out = tmp_path / "out"
     run_encounter_job(spark, str(src), str(out))
     assert not out.exists()
+
+
+def test_whole_job_parses_delivered_text_once(spark, tmp_path, monkeypatch):
+    from wakeline.operators import cleaning
+    from wakeline.plans.encounter_job import run_encounter_job
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "ais_20211214.csv").write_text("\n".join([HEADER, *LINES]) + "\n")
+    judged, judge = [], cleaning.judge_jumps
+    monkeypatch.setattr(cleaning, "judge_jumps", lambda passing, rules: judged.extend(passing.inputFiles()) or judge(passing, rules))
+    run_encounter_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert judged and not any(f.endswith(".csv") for f in judged)

@@ -79,11 +79,13 @@ def run_encounter_job(
 
     ``multi_line`` reads CSV whose texts hold line breaks; each file is then read by one task.
 
-    Clean points are written once (to ``clean_points_dir`` when given, else
+    Fixes that pass the point rules are written first, so delivered text is parsed
+    once. Clean points are written once (to ``clean_points_dir`` when given, else
     under the session's checkpoint folder) and every later stage reads them.
     """
     raw = read_report_csv(spark, input_path, multi_line) if input_format == "csv" else read_report_table(spark, input_path)
-    clean = cleaning.clean_reports(type_reports(raw), rules)
+    passing = stored(cleaning.apply_point_rules(type_reports(raw), rules))
+    clean = cleaning.judge_jumps(passing, rules).where("kept").select(*cleaning.CLEAN_COLUMNS)
     if clean_points_dir:
         write_table(clean, clean_points_dir)
         clean = spark.read.parquet(clean_points_dir)
