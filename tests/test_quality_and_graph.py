@@ -11,6 +11,7 @@ import pandas as pd
 
 from rows import hms, raw, raw_frame
 from wakeline.operators import graph, quality
+from wakeline.sinks.writers import stored
 from wakeline.sources.reports import type_reports
 
 
@@ -85,3 +86,9 @@ def test_separation_of_positions_all_over_the_globe():
         xyz = np.stack([np.cos(p) * np.cos(m), np.cos(p) * np.sin(m), np.sin(p)], axis=1)
         farthest = quality.EARTH_RADIUS_NM * np.arccos(np.clip(xyz @ xyz.T, -1, 1)).max()
         assert abs(quality._diameter_rows(group)["max_separation_nm"][0] - farthest) < 1e-3
+
+
+def test_same_second_conflicts_parse_delivered_text_once(spark):
+    reports = stored(raw_frame(spark, [raw(hms(1, 0), 219000001, 55.0 + i / 10, 14.0) for i in range(3)]))
+    conflicts = quality.same_second_conflicts(type_reports(reports))
+    assert conflicts.count() == 1 and not set(conflicts.inputFiles()) & set(reports.inputFiles())

@@ -21,6 +21,7 @@ from wakeline.functions.text import normal_callsign, normal_name
 from wakeline.functions.timecols import parse_report_time, utc_date
 from wakeline.operators.cleaning import valid_mmsi, valid_position
 from wakeline.operators.sequence import time_chunk, with_next, with_previous, with_running_sum
+from wakeline.sinks.writers import stored
 from wakeline.sources.reports import RAW_FIELDS, as_double, as_long
 
 # Ship this module's Python helpers to workers by value, so workers need no installed package.
@@ -184,7 +185,7 @@ def same_second_conflicts(typed: DataFrame) -> DataFrame:
     so no group ever expands into all its pairs.
     """
     base = typed.where(F.col("event_time").isNotNull() & valid_mmsi() & valid_position())
-    positions = base.groupBy("mmsi", "event_time", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    positions = stored(base.groupBy("mmsi", "event_time", "lat", "lon").agg(F.count(F.lit(1)).alias("n")))
     per_second = positions.groupBy("mmsi", "event_time").agg(
         F.count(F.lit(1)).alias("positions"),
         F.sum("n").alias("reports"),
