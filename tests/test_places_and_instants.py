@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from wakeline.operators import instants, places, shared_ids, tracks
+from wakeline.operators import encounters, instants, places, shared_ids, tracks
 from wakeline.operators.cleaning import FIX_ORDER
 from wakeline.operators.proximity import CANDIDATE_COLUMNS
 
@@ -94,3 +94,11 @@ def test_craft_under_one_id_get_tracks_of_their_own(spark, craft):
     got = shared_ids.shared_id_tracks(fixes).collect()
     assert len(got) == len(rows) and {r.mmsi for r in got} == {1}
     assert len({(r.track, round(r.lat, 1)) for r in got}) == len({r.track for r in got}) == craft
+
+
+def test_episodes_need_only_ids_times_and_distances(spark):
+    at = lambda s: dt.datetime(2021, 12, 1, 12) + dt.timedelta(seconds=s)
+    rows = [(1, 2, at(s), at(s), at(s), 0, d) for s, d in ((0, 0.2), (0, 0.1), (600, 0.1), (1201, 0.2))]
+    columns = "mmsi_a long, mmsi_b long, time_a timestamp, time_b timestamp, collision_time timestamp, time_delta_seconds long, distance_nm double"
+    found = encounters.encounter_episodes(spark.createDataFrame(rows, columns)).orderBy("episode_start").collect()
+    assert [tuple(r) for r in found] == [(1, 2, at(0), at(600), 3, 0.1, at(0)), (1, 2, at(1201), at(1201), 1, 0.2, at(1201))]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import METRES_PER_NM
 from wakeline.functions.timecols import utc_date
-from wakeline.operators.proximity import CANDIDATE_COLUMNS
+from wakeline.sinks.writers import stored
 
 # Ranking of candidates: closest first, then shortest time gap, then the
 # remaining columns so that the order is total.
@@ -204,14 +204,19 @@ def encounter_type_classification(candidates: DataFrame) -> DataFrame:
 
 
 def encounter_episodes(candidates: DataFrame, gap_seconds: int = 600, chunk_seconds: int = 86400) -> DataFrame:
-    """Split each vessel pair's candidates into episodes wherever no candidate occurs for ``gap_seconds``."""
+    """Split each vessel pair's candidates into episodes wherever no candidate occurs for ``gap_seconds``.
+
+    A pair's candidates of one second are in the same episode, so they are
+    combined before the seconds are put in order.
+    """
     from wakeline.operators.sequence import time_chunk, with_previous, with_running_sum
 
     key = ["mmsi_a", "mmsi_b"]
     chunk = time_chunk("collision_time", chunk_seconds)
-    with_prev = with_previous(
-        candidates.select(*CANDIDATE_COLUMNS), key, ["collision_time"], ["collision_time"], chunk
-    )
+    # Both fix times settle the collision time, so no later ranking column can change it.
+    rank = F.struct("distance_nm", "time_delta_seconds", "time_a", "time_b")
+    seconds = candidates.groupBy(*key, "collision_time").agg(F.count(F.lit(1)).alias("candidate_rows"), F.min(rank).alias("closest"))
+    with_prev = with_previous(stored(seconds), key, ["collision_time"], ["collision_time"], chunk)
     starts = with_prev.withColumn(
         "_start",
         F.when(
@@ -224,13 +229,13 @@ def encounter_episodes(candidates: DataFrame, gap_seconds: int = 600, chunk_seco
     agg = numbered.groupBy("mmsi_a", "mmsi_b", "_episode").agg(
         F.min("collision_time").alias("episode_start"),
         F.max("collision_time").alias("episode_end"),
-        F.count(F.lit(1)).alias("candidate_rows"),
-        F.min("distance_nm").alias("min_distance_nm"),
-        first_ranked(numbered, ["collision_time"]).alias("_first"),
+        F.sum("candidate_rows").alias("candidate_rows"),
+        F.min(F.struct("closest", "collision_time")).alias("first"),
     )
     return agg.select(
-        "mmsi_a", "mmsi_b", "episode_start", "episode_end", "candidate_rows", "min_distance_nm",
-        F.col("_first.collision_time").alias("closest_time"),
+        "mmsi_a", "mmsi_b", "episode_start", "episode_end", "candidate_rows",
+        F.col("first.closest.distance_nm").alias("min_distance_nm"),
+        F.col("first.collision_time").alias("closest_time"),
     )
 
 
