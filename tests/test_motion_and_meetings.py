@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wakeline.operators import collision_course, forecast, instants, places, simplify
 from wakeline.operators.cleaning import FIX_ORDER
 from wakeline.operators.sequence import time_chunk, with_last_seen
+from wakeline.sinks.writers import stored
 
 START = dt.datetime(2021, 12, 5)
 POINT = "mmsi long, event_time timestamp, lat double, lon double, sog double, cog double"
@@ -181,3 +182,10 @@ def test_forecasts_learn_to_trust_the_track_and_use_no_later_fix(spark):
     assert len(fewer) == 63 and all(got[r.mmsi, r.event_time] == r for r in fewer)
     unlearned = forecast.position_forecast(points(spark, sail(1, 20))).collect()
     assert len(unlearned) == 120 and None not in {r.predicted_lat for r in unlearned}
+
+
+def test_vessels_sailed_ahead_are_shuffled_however_few(spark):
+    columns = "mmsi long, minute long, event_time timestamp, lat double, lon double, sog double, cog double"
+    positions = stored(spark.createDataFrame([], columns))
+    plan = collision_course.collision_warnings(positions)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [minute" in plan and "BroadcastHashJoin" not in plan
