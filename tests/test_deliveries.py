@@ -60,3 +60,11 @@ def test_archive_rerun_empties_a_day(spark, tmp_path):
     assert days() == [1, 2, 3]
     tables.archive_clean_points(spark.createDataFrame([point(d) for d in (1, 3, 3)], columns), archive, days=["2021-12-02", "2021-12-03"])
     assert days() == [1, 3, 3]
+
+
+def test_held_reports_are_not_shuffled_when_files_arrive(spark):
+    rows = [("a", "a_r1", 1), ("a", "a", 2), ("b", "b", 3), ("c", "c", 4)]
+    held = spark.createDataFrame(rows, "delivery string, file_name string, mmsi long")
+    kept = tables._kept_beside(held, spark.createDataFrame([("a", "a", 5), ("b", "b_r1", 6)], held.schema))
+    assert sorted(r.mmsi for r in kept.collect()) == [1, 3]
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
