@@ -1,9 +1,12 @@
 """Edges of each cleaning rule and of the jump filter, on made-up reports."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from rows import hms, raw, raw_frame
 from wakeline.operators import cleaning
+from wakeline.operators.sequence import time_chunk, with_previous
 from wakeline.sinks.writers import stored
 from wakeline.sources.reports import as_double, type_reports
 
@@ -111,3 +114,11 @@ def test_audits_parse_delivered_text_once(spark):
     reports = stored(raw_frame(spark, [raw(hms(1, 60 * i), 219000001, 55.2, 14.2, sog=s) for i, s in enumerate(["6.0", "0.1", "7.0"])]))
     for audit in (cleaning.cleaning_funnel(type_reports(reports)), cleaning.report_rejections(reports)):
         assert audit.count() and not set(audit.inputFiles()) & set(reports.inputFiles())
+
+
+def test_previous_fix_moves_rows_once(spark):
+    columns = "mmsi long, event_time timestamp, lat double, lon double, note string"
+    fixes = spark.createDataFrame([(1, dt.datetime(2021, 12, 1, 0, m), 55.0, 14.0, "") for m in (0, 5, 25)], columns)
+    found = with_previous(fixes, "mmsi", ["event_time", "lat", "lon"], ["event_time"], time_chunk("event_time", 600))
+    assert [r.prev_event_time and r.prev_event_time.minute for r in found.orderBy("event_time").collect()] == [None, 0, 5]
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1

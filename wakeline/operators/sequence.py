@@ -67,10 +67,10 @@ def with_previous(
     on the order carry equal values; the first row of a key gets NULLs.
     """
     vals = F.struct(*_cols(values))
-    d = _chunked(df, key, chunk)
     within = Window.partitionBy(*_keys(key), CHUNK).orderBy(*_cols(order))
-    local = d.withColumn("_prev", F.lag(vals).over(within))
-    tails = d.groupBy(*_keys(key), CHUNK).agg(_extreme(vals, values, order, True).alias("_tail"))
+    local = _chunked(df, key, chunk).withColumn("_prev", F.lag(vals).over(within))
+    # Summed up before the shuffle, so only one row per chunk and task moves, not every row a second time.
+    tails = df.withColumn(CHUNK, chunk).groupBy(*_keys(key), CHUNK).agg(_extreme(vals, values, order, True).alias("_tail"))
     carry = tails.select(
         *_keys(key), CHUNK, F.lag("_tail").over(Window.partitionBy(*_keys(key)).orderBy(CHUNK)).alias("_carry")
     )
