@@ -158,3 +158,12 @@ def test_copied_fixes_are_shuffled_however_small_their_table(spark):
     for pairs in (proximity.encounter_candidates(fixes, wide), touching):
         plan = pairs._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin [k_t" in plan and "BroadcastHashJoin [k_t" not in plan
+
+
+def test_cells_are_counted_only_where_a_crowd_is_possible(spark):
+    fixes = spark.createDataFrame(points(12, 200, 55.2, 14.2, 0.01, 60), SCHEMA)
+    keys = ["time_bucket", "lat_cell", "lon_cell"]
+    assert proximity._crowded_cells(fixes, ProximityParams(), keys) is None
+    crowded = proximity._crowded_cells(fixes, ProximityParams(comparisons_per_part=270), keys)
+    cells = proximity.with_cell_keys(fixes, 60, 0.02).groupBy(*keys).count().where("count >= 4")
+    assert crowded.count() > 0 and sorted(map(tuple, crowded.collect())) == sorted(map(tuple, cells.collect()))

@@ -118,14 +118,30 @@ def expand_neighbor_cells(
     )
 
 
-def _crowds_in_reach(cells: DataFrame, params: ProximityParams) -> DataFrame:
+def _crowded_cells(fixes: DataFrame, params: ProximityParams, keys: list[str]) -> DataFrame | None:
+    """Cells with so many ``fixes`` that they or a neighbour may need more than ``comparisons_per_part`` comparisons.
+
+    Cells are counted only within time buckets that hold as many fixes in all.
+    Most data has none, which is known after a count per bucket; then there is
+    no crowded cell and the result is None.
+    """
+    least = (params.comparisons_per_part / 27) ** 0.5  # 27: a cell and those touching it
+    cells = with_cell_keys(fixes, params.time_bucket_seconds, params.grid_degrees)
+    busy = stored(cells.groupBy("time_bucket").agg(F.count("*").alias("fixes")).where(F.col("fixes") >= least).select("time_bucket"))
+    if busy.isEmpty():
+        return None
+    counts = cells.join(busy, "time_bucket", "left_semi").groupBy(*keys).agg(F.count("*").alias("fixes"))
+    crowded = stored(counts.where(F.col("fixes") >= least))
+    return None if crowded.isEmpty() else crowded
+
+
+def _crowds_in_reach(crowded: DataFrame, params: ProximityParams) -> DataFrame:
     """For every cell that fixes of a crowded cell can be copied into: how many fixes its crowded neighbours hold.
 
     A cell can only need more than ``comparisons_per_part`` comparisons if it
     or a neighbour is crowded, so the many cells with few fixes are not copied.
     """
     bucket, grid = params.time_bucket_seconds, params.grid_degrees
-    crowded = cells.where(F.col("fixes") >= (params.comparisons_per_part / 27) ** 0.5)  # 27: a cell and those touching it
     start, south, west = F.col("time_bucket") * bucket, F.col("lat_cell") * grid, F.col("lon_cell") * grid
     lat_reach = lat_reach_degrees(params.max_candidate_distance_nm)
     lon_reach = lon_reach_degrees(params.max_candidate_distance_nm, F.greatest(F.abs(south), F.abs(south + grid)))
@@ -151,20 +167,22 @@ def _split_cells(home: DataFrame, others: DataFrame, copies: DataFrame, params:
     """
     keys = [*group_cols, "time_bucket", "lat_cell", "lon_cell"]
     landing = {"time_bucket": "join_time_bucket", "lat_cell": "join_lat_cell", "lon_cell": "join_lon_cell"}
-    fixes = home.groupBy(*keys).agg(F.count("*").alias("_home"))
-    cells = with_cell_keys(others, params.time_bucket_seconds, params.grid_degrees).groupBy(*keys).agg(F.count("*").alias("fixes"))
-    landed = _crowds_in_reach(cells, params).groupBy(*[F.col(landing.get(k, k)).alias(k) for k in keys]).agg(F.sum("fixes").alias("_copies"))
-    parts = F.ceil(F.col("_home").cast("double") * F.col("_copies") / params.comparisons_per_part)
-    split = fixes.join(landed, keys).select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.least(parts, "_home").cast("int").alias("_parts"))
-    split = stored(split.where("_parts > 1"))
-    row, n_parts = F.xxhash64(*home.columns), F.lit(max(1, params.salt))
-    if not split.isEmpty():
+    row, n_parts, added = F.xxhash64(*home.columns), F.lit(max(1, params.salt)), []
+    crowded = _crowded_cells(others, params, keys)
+    if crowded is not None:
+        landed = _crowds_in_reach(crowded, params).groupBy(*[F.col(landing.get(k, k)).alias(k) for k in keys]).agg(F.sum("fixes").alias("_copies"))
+        landed = stored(landed)
+        fixes = home.join(landed, keys, "left_semi").groupBy(*keys).agg(F.count("*").alias("_home"))
+        parts = F.ceil(F.col("_home").cast("double") * F.col("_copies") / params.comparisons_per_part)
+        split = fixes.join(landed, keys).select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.least(parts, "_home").cast("int").alias("_parts"))
+        split = stored(split.where("_parts > 1"))
+        added = split.columns
         home = home.join(split, [home[k] == split[f"_c_{k}"] for k in keys], "left")
         copies = copies.join(split, [copies[landing.get(k, k)] == split[f"_c_{k}"] for k in keys], "left")
         n_parts = F.greatest(F.coalesce(F.col("_parts"), F.lit(1)), n_parts)
     home = home.withColumn("_salt", F.pmod(row, n_parts).cast("int"))
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    return home.drop(*split.columns), copies.drop(*split.columns)
+    return home.drop(*added), copies.drop(*added)
 
 
 def proximity_pairs(
@@ -280,7 +298,7 @@ def encounter_candidates_touching(changed: DataFrame, current: DataFrame, params
     all current clean points, including ``changed``. Each qualifying pair
     appears once, oriented ``mmsi_a < mmsi_b``.
     """
-    vessels = changed.select("mmsi").distinct().withColumn("_changed", F.lit(True))
+    vessels = stored(changed.select("mmsi").distinct()).withColumn("_changed", F.lit(True))
     flagged = current.select(*POINT_COLUMNS).join(vessels, "mmsi", "left").withColumn("_changed", F.coalesce("_changed", F.lit(False)))
     return _changed_candidates(changed, flagged, params)
 
