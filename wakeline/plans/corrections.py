@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.cleaning import DEFAULT_RULES, CleaningRules, apply_point_rules, clean_reports
-from wakeline.operators.proximity import DEFAULT_PROXIMITY, ProximityParams, encounter_candidates, encounter_candidates_touching
+from wakeline.operators.proximity import DEFAULT_PROXIMITY, POINT_COLUMNS, ProximityParams, encounter_candidates, encounter_candidates_touching
 from wakeline.plans.tables import current_reports, superseded_files
 from wakeline.sinks.writers import stored
 
@@ -27,12 +27,12 @@ def encounter_corrections(
     change the tracks of vessels it reports, since the jump rule looks at a
     vessel's own fixes, so only their tracks and encounters are computed again.
     """
-    clean = stored(clean_reports(typed, rules))
+    clean = stored(clean_reports(typed, rules).select(*POINT_COLUMNS))
     before = stored(_pairs(encounter_candidates(clean, params), "before"))
     replaced = apply_point_rules(typed.join(superseded_files(manifest), "file_name", "left_semi"), rules)
     touched = stored(replaced.select("mmsi").distinct())
-    renewed = stored(clean_reports(current_reports(typed, manifest).join(touched, "mmsi", "left_semi"), rules))
-    current = stored(clean.join(touched, "mmsi", "left_anti").unionByName(renewed))
+    renewed = stored(clean_reports(current_reports(typed, manifest).join(touched, "mmsi", "left_semi"), rules).select(*POINT_COLUMNS))
+    current = clean.join(touched, "mmsi", "left_anti").unionByName(renewed)
     again = _pairs(encounter_candidates_touching(renewed, current, params), "after")
     side = lambda s: touched.withColumnRenamed("mmsi", f"mmsi_{s}")
     same = before.join(side("a"), "mmsi_a", "left_anti").join(side("b"), "mmsi_b", "left_anti")
