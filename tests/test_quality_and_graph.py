@@ -92,3 +92,16 @@ def test_same_second_conflicts_parse_delivered_text_once(spark):
     reports = stored(raw_frame(spark, [raw(hms(1, 0), 219000001, 55.0 + i / 10, 14.0) for i in range(3)]))
     conflicts = quality.same_second_conflicts(type_reports(reports))
     assert conflicts.count() == 1 and not set(conflicts.inputFiles()) & set(reports.inputFiles())
+
+
+def test_pagerank_computes_its_edges_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "src long, dst long").mapInPandas(counted, "src long, dst long")
+    assert {r.mmsi: r.degree for r in graph.pagerank(edges).collect()} == {1: 1, 2: 2, 3: 1}
+    assert computed.value == 4
